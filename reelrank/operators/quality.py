@@ -11,8 +11,9 @@ from reelrank.operators.support import rating_rows, support_counts
 LATE_AFTER_SECONDS = 24 * 3600
 
 
-def _delay_seconds():
-    return F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("rated_at"))
+def _delay_micros():
+    """Microseconds from rated_at to loaded_at; exact for time-zone-free timestamps."""
+    return F.timestamp_diff("MICROSECOND", F.col("rated_at"), F.col("loaded_at"))
 
 
 def rating_quality_report(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def rating_quality_report(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     single-row results are stacked, never joined.
     """
     rating = F.col("rating")
-    late = F.col("rated_at").isNotNull() & (_delay_seconds() > F.lit(LATE_AFTER_SECONDS * 1_000_000))
+    late = F.col("rated_at").isNotNull() & (_delay_micros() > F.lit(LATE_AFTER_SECONDS * 1_000_000))
     flat = ratings.agg(
         F.count_if(rating.isNull()).alias("null_rating"),
         F.count_if(rating.isNotNull() & ~rating.isin(*HALF_STARS)).alias("off_scale"),
@@ -112,7 +113,7 @@ def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 def late_ratings(ratings: DataFrame) -> DataFrame:
     """Per UTC month of rated_at: rows, rows loaded more than a day late, longest delay in hours."""
     rows = ratings.where(F.col("rated_at").isNotNull())
-    delay = _delay_seconds()
+    delay = _delay_micros()
     return rows.groupBy(F.trunc(F.to_date("rated_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).alias("n_late"),

@@ -29,7 +29,8 @@ def parse_rating_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     or movie id that is not an optional minus and digits fitting 64 bits, or a
     rating that is not a decimal number once surrounding spaces are removed.
     On error the three values are NULL. ``rated_at`` is the fourth field read
-    as whole Unix seconds when it is digits, else NULL; it never causes an
+    as whole Unix seconds (a UTC time without zone, like the ratings table)
+    when it is digits, else NULL; it never causes an
     error. No range check is applied to the rating. With ``keep_line`` the raw
     text is carried along as ``line``, for quarantines.
     """
@@ -46,7 +47,8 @@ def parse_rating_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     )
     rating = F.when(F.col("_rating_text").rlike(RATING_NUMBER_PATTERN), F.col("_rating_text").try_cast("double"))
     seconds = F.when(F.col("_ts").rlike("^[0-9]+\\z"), F.col("_ts").try_cast("bigint"))
-    rated_at = F.when(seconds <= F.lit(MAX_UNIX_SECONDS), F.timestamp_seconds(seconds))
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    rated_at = F.when(seconds <= F.lit(MAX_UNIX_SECONDS), F.timestamp_add("SECOND", seconds, epoch))
     error = (
         F.when(F.col("_n") < 3, F.lit(TOO_FEW_FIELDS))
         .when(F.col("_user").isNull(), F.lit(BAD_USER_ID))
