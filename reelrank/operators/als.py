@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import dot
 from reelrank.operators.factors import score_pairs
+from reelrank.session import shared_root
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
@@ -113,10 +114,11 @@ def recommend_many(model: ALSModel, users: DataFrame, candidates: DataFrame, see
     the driver.
     """
     items = movie_factors(model).select(F.col("id").alias("movie_id"))
-    n_items = items.count()
     cands = candidates.select("movie_id").distinct()
-    extra = items.join(cands, "movie_id", "left_anti").count()
-    factored_cands = items.join(cands, "movie_id", "left_semi")
+    flagged = items.join(cands.select("movie_id", F.lit(True).alias("_cand")), "movie_id", "left")
+    sizes = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_cand").isNull()).alias("extra")).first()
+    n_items, extra = int(sizes["n"]), int(sizes["extra"])
+    factored_cands = flagged.where(F.col("_cand").isNotNull()).select("movie_id")
     known_users = user_factors(model).select(F.col("id").alias("user_id"))
     targets = users.select("user_id").distinct().join(known_users, "user_id", "left_semi")
     seen_counts = (
@@ -126,8 +128,12 @@ def recommend_many(model: ALSModel, users: DataFrame, candidates: DataFrame, see
         .agg(F.count(F.lit(1)).alias("_s"))
     )
     need = F.lit(k + extra) + F.coalesce(F.col("_s"), F.lit(0))
-    bucketed = targets.join(seen_counts, "user_id", "left").select(
-        "user_id", F.ceil(F.log2(F.greatest(need, F.lit(1)).cast("double"))).cast("int").alias("_bucket")
+    # One row per user; settled once so each bucket's query does not recount the seen pairs.
+    shared_root(users.sparkSession)
+    bucketed = (
+        targets.join(seen_counts, "user_id", "left")
+        .select("user_id", F.ceil(F.log2(F.greatest(need, F.lit(1)).cast("double"))).cast("int").alias("_bucket"))
+        .checkpoint(eager=True)
     )
     buckets = sorted(r["_bucket"] for r in bucketed.select("_bucket").distinct().collect())
     spark = users.sparkSession

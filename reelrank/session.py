@@ -30,7 +30,6 @@ def shared_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="reelrank-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
