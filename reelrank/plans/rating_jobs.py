@@ -159,6 +159,38 @@ BASELINE_RMSE_SQL = _baseline_error_sql("kept")
 BASELINE_RMSE_TRAIN_ONLY_SQL = _baseline_error_sql("(SELECT * FROM split WHERE NOT is_test)")
 
 
+USER_OFFSET_DAMPING = 10.0
+
+
+def bias_baseline_rmse(spark: SparkSession, data_dir: str, damping: float = USER_OFFSET_DAMPING) -> DataFrame:
+    """Error of a movie-mean plus user-offset baseline fitted on training rows only.
+
+    A stronger yardstick than the movie mean: each test row is predicted as
+    its movie's training mean plus its user's damped mean deviation from the
+    movie means (see ``baseline.user_offsets``). Rows of movies without
+    training rows stay unscored.
+    """
+    s = common.split_rows(spark, data_dir)
+    train = split.train_rows(s)
+    means = baseline.movie_means(train)
+    offsets = baseline.user_offsets(train, means, damping)
+    return metrics.row_error(baseline.bias_predictions(split.test_rows(s), means, offsets))
+
+
+BIAS_BASELINE_RMSE_SQL = f"""WITH {SPLIT_SQL},
+train AS (SELECT * FROM split WHERE NOT is_test),
+means AS (SELECT movie_id, avg(rating) AS mean_rating FROM train GROUP BY movie_id),
+offsets AS (SELECT t.user_id, sum(t.rating - m.mean_rating) / (count(*) + {USER_OFFSET_DAMPING}) AS off
+            FROM train t JOIN means m ON t.movie_id = m.movie_id GROUP BY t.user_id),
+scored AS (SELECT s.rating, m.mean_rating + coalesce(o.off, 0) AS p
+           FROM split s LEFT JOIN means m ON s.movie_id = m.movie_id
+           LEFT JOIN offsets o ON s.user_id = o.user_id WHERE s.is_test)
+SELECT count(*) AS n_test, count(p) AS n_scored,
+       sqrt(sum((p - rating) * (p - rating)) / nullif(count(p), 0)) AS rmse,
+       sqrt(coalesce(sum((p - rating) * (p - rating)), 0) / nullif(count(*), 0)) AS rmse_compat
+FROM scored"""
+
+
 def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with catalog titles, one output row per kept row."""
     kept = common.kept_rows(spark, data_dir)

@@ -194,3 +194,18 @@ def test_movie_means_weigh_copies(spark):
     rows = [(1, 1, 4.0), (1, 1, 4.0), (2, 1, 1.0)]
     got = baseline.movie_means(_ratings(spark, rows)).first()
     assert (got.mean_rating, got.n_ratings) == (3.0, 3)
+
+
+def test_bias_baseline_by_hand(spark):
+    train = _ratings(spark, [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 3.0), (2, 20, 1.0)])
+    means = baseline.movie_means(train)
+    offsets = {r.user_id: r.offset for r in baseline.user_offsets(train, means, damping=2.0).collect()}
+    # movie means are 4 and 2; user 1 sits +1 on both rows, user 2 sits -1: sums +/-2 over 2 + 2
+    assert offsets == {1: 0.5, 2: -0.5}
+    test = _ratings(spark, [(1, 10, 4.0), (3, 20, 2.0), (2, 30, 1.0)])
+    got = {
+        (r.user_id, r.movie_id): r.prediction
+        for r in baseline.bias_predictions(test, means, baseline.user_offsets(train, means, 2.0)).collect()
+    }
+    # a user without training rows gets the movie mean; an unseen movie stays unscored
+    assert got == {(1, 10): 4.5, (3, 20): 2.0, (2, 30): None}

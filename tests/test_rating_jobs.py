@@ -17,6 +17,7 @@ CASES = [
     (j.baseline_predictions, j.BASELINE_PREDICTIONS_SQL),
     (j.baseline_rmse, j.BASELINE_RMSE_SQL),
     (j.baseline_rmse_train_only, j.BASELINE_RMSE_TRAIN_ONLY_SQL),
+    (j.bias_baseline_rmse, j.BIAS_BASELINE_RMSE_SQL),
     (j.ratings_with_titles, j.RATINGS_WITH_TITLES_SQL),
     (j.attach_titles, j.ATTACH_TITLES_SQL),
 ]
