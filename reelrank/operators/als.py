@@ -19,6 +19,7 @@ DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
+MIN_BLOCKS = 10
 
 
 def fit_als(
@@ -27,15 +28,21 @@ def fit_als(
     max_iter: int = DEFAULT_MAX_ITER,
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
-    num_user_blocks: int = 10,
-    num_item_blocks: int = 10,
+    num_user_blocks: int | None = None,
+    num_item_blocks: int | None = None,
     checkpoint_interval: int = 10,
 ) -> ALSModel:
     """Fit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
-    ALS cuts its own lineage every ``checkpoint_interval`` iterations into the
-    session's checkpoint folder, so a lost executor does not replay the fit.
+    Unless given, the user and movie block counts follow the cluster's
+    parallelism (at least ``MIN_BLOCKS``), so each iteration's solve spreads
+    over every core instead of a fixed handful of tasks. ALS cuts its own
+    lineage every ``checkpoint_interval`` iterations into the session's
+    checkpoint folder, so a lost executor does not replay the fit.
     """
+    blocks = max(MIN_BLOCKS, train.sparkSession.sparkContext.defaultParallelism)
+    num_user_blocks = num_user_blocks or blocks
+    num_item_blocks = num_item_blocks or blocks
     rows = train.select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("movie_id").cast("int").alias("movie_id"),

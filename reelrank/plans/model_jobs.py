@@ -79,7 +79,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
         s.unpersist()
 
 
-def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int]) -> DataFrame:
+def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int], reg: float = als.DEFAULT_REG) -> DataFrame:
     """One fit per rank on the same persisted split, then the baseline's error.
 
     Returns one row per rank (``rank, n_test, n_scored, rmse, rmse_compat``)
@@ -89,7 +89,7 @@ def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int]) -> DataFrame
     train, test = split.train_rows(s), split.test_rows(s)
     rows = []
     for r in ranks:
-        model = als.fit_als(train, rank=r)
+        model = als.fit_als(train, rank=r, reg=reg)
         err = _model_error_row(model, test).select(
             F.lit(r).cast("int").alias("rank"), "*", F.lit(None).cast("double").alias("baseline_rmse_compat")
         )
@@ -124,6 +124,25 @@ def rank_sweep(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_
         s.unpersist()
 
 
+STRONG_REG = 0.1
+
+
+def rank_sweep_regularised(
+    spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_RANKS, reg: float = STRONG_REG
+) -> DataFrame:
+    """The rank sweep at a stronger regularisation (0.1 unless given).
+
+    With the default 0.01 the larger ranks overfit the training rows; at 0.1
+    the error stays near its best as the rank grows. Same columns as
+    ``rank_sweep``, same split and baseline.
+    """
+    s = _persisted_split(spark, data_dir)
+    try:
+        return _sweep(spark, s, ranks, reg)
+    finally:
+        s.unpersist()
+
+
 def pick_best_rank(sweep: DataFrame, ranks: Sequence[int], metric: str = "rmse_compat") -> DataFrame:
     """The rank with the lowest error; a NULL error never wins, the earlier listed rank wins a tie."""
     order = F.array_position(F.array(*[F.lit(int(r)) for r in ranks]), F.col("rank"))

@@ -156,3 +156,14 @@ def test_folds_keep_pair_copies_together(spark, small_dir):
     per_pair = folded.groupBy("user_id", "movie_id").agg(F.count_distinct("fold").alias("n"))
     assert per_pair.where("n > 1").count() == 0
     assert set(r.fold for r in folded.select("fold").distinct().collect()) <= set(range(5))
+
+
+def test_regularised_sweep_shares_split_and_baseline(spark, small_dir):
+    ranks = (2, 5)
+    plain = {r["rank"]: r for r in model_jobs.rank_sweep(spark, small_dir, ranks).collect()}
+    strong = {r["rank"]: r for r in model_jobs.rank_sweep_regularised(spark, small_dir, ranks).collect()}
+    assert sorted(strong) == [2, 5]
+    for r in ranks:
+        assert strong[r].n_test == plain[r].n_test
+        assert strong[r].baseline_rmse_compat == pytest.approx(plain[r].baseline_rmse_compat)
+        assert _finite(strong[r].rmse)
