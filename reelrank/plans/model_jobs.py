@@ -285,3 +285,82 @@ def recommend_for_all_raters(spark: SparkSession, data_dir: str, k: int = TOP_K)
         return _settle(out)
     finally:
         s.unpersist()
+
+
+HOLDOUT_FOLDS = 5
+LIKED_GRADE = 4.0
+
+
+def _top_by_mean(means: DataFrame, graders: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each grader's k unseen movies with the highest mean, from one shared ranking."""
+    ranked = ranking.ranked(means.select("movie_id", "mean_rating"), [F.desc("mean_rating"), F.asc("movie_id")])
+    counts = ranking.seen_candidate_counts(seen, means)
+    needs = graders.join(counts, "user_id", "left").select(
+        "user_id", (F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))).alias("need")
+    )
+    return ranking.top_unseen_by_rank(needs, ranked, seen, k)
+
+
+def _hit_row(predictor: str, top: DataFrame, liked: DataFrame) -> DataFrame:
+    hits = liked.join(top.select("user_id", "movie_id", F.lit(True).alias("_hit")), ["user_id", "movie_id"], "left")
+    return hits.agg(
+        F.count_distinct("user_id").alias("n_graders"),
+        F.count(F.lit(1)).alias("n_liked"),
+        F.count("_hit").alias("n_hits"),
+    ).select(
+        F.lit(predictor).alias("predictor"),
+        "n_graders",
+        "n_liked",
+        "n_hits",
+        (F.col("n_hits") / F.nullif(F.col("n_liked"), F.lit(0))).alias("hit_rate"),
+    )
+
+
+def grader_holdout_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = TOP_K,
+    n_folds: int = HOLDOUT_FOLDS,
+    liked_grade: float = LIKED_GRADE,
+) -> DataFrame:
+    """How often the top-k recommendations find movies a grader liked but kept back.
+
+    Judges recommendations rather than rating error. Each grader's graded pairs
+    are put in ``n_folds`` folds by the pair hash (copies of a pair share a
+    fold) and fold 0 is held out. ALS is fitted on the training rows plus the
+    other folds' grades, and every grader with a held-out grade gets the k best
+    kept movies they have not graded in the other folds nor rated. A held-out
+    pair counts as liked when its latest grade (the higher one on a tie) is at
+    least ``liked_grade`` and it can be recommended at all: a kept movie the
+    grader has not rated. ``hit_rate`` is hits over liked pairs; the movie-mean
+    recommender over the same graders and exclusions is reported beside it.
+    """
+    s = _persisted_split(spark, data_dir)
+    try:
+        p = common.preferences(spark, data_dir)
+        folded = assign_folds(prefs.graded_rows(p), n_folds, common.SEED)
+        held = folded.where(F.col("fold") == 0)
+        grades = folded.where(F.col("fold") != 0).select("user_id", "movie_id", F.col("grade").alias("rating"))
+        model = als.fit_als(split.train_rows(s).unionByName(grades))
+
+        held_pairs = held.select("user_id", "movie_id").distinct()
+        graders = held_pairs.select("user_id").distinct()
+        visible = p.join(held_pairs, ["user_id", "movie_id"], "left_anti")
+        seen = ranking.seen_movies(visible, common.ratings(spark, data_dir), graders)
+        cands = ranking.candidate_movies(s)
+
+        latest = held.groupBy("user_id", "movie_id").agg(F.max(F.struct("graded_at", "grade")).alias("_last"))
+        liked = (
+            latest.where(F.col("_last.grade") >= F.lit(liked_grade))
+            .select("user_id", "movie_id")
+            .join(cands, "movie_id", "left_semi")
+            .join(seen, ["user_id", "movie_id"], "left_anti")
+        )
+
+        model_top = als.recommend_many(model, graders, cands, seen, k)
+        means = baseline.movie_means(s.drop("is_test")).join(cands, "movie_id", "left_semi")
+        mean_top = _top_by_mean(means, graders, seen, k)
+        out = _hit_row("model", model_top, liked).unionByName(_hit_row("baseline", mean_top, liked))
+        return _settle(out)
+    finally:
+        s.unpersist()

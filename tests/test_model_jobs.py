@@ -167,3 +167,54 @@ def test_regularised_sweep_shares_split_and_baseline(spark, small_dir):
         assert strong[r].n_test == plain[r].n_test
         assert strong[r].baseline_rmse_compat == pytest.approx(plain[r].baseline_rmse_compat)
         assert _finite(strong[r].rmse)
+
+
+def _fold(user, movie, n_folds, seed=42):
+    import hashlib
+
+    head = hashlib.md5(f"{seed}:{user}:{movie}".encode()).hexdigest()[:8]
+    return int(head, 16) % n_folds
+
+
+def _brute_holdout_baseline(spark, data_dir, k=20, n_folds=5, liked_grade=4.0):
+    """Hits of the movie-mean recommender, recomputed grader by grader in pandas."""
+    kept = common.kept_rows(spark, data_dir).toPandas()
+    prefs = common.preferences(spark, data_dir).toPandas()
+    rated = common.ratings(spark, data_dir).select("user_id", "movie_id").toPandas()
+    means = kept.groupby("movie_id").rating.mean()
+    order = sorted(means.index, key=lambda m: (-means[m], m))
+    graded = prefs[prefs.grade.notna()].copy()
+    graded["fold"] = [_fold(u, m, n_folds) for u, m in zip(graded.user_id, graded.movie_id)]
+    held = graded[graded.fold == 0]
+    held_pairs = set(zip(held.user_id, held.movie_id))
+    seen = {}
+    for u, m in zip(prefs.user_id, prefs.movie_id):
+        if (u, m) not in held_pairs:
+            seen.setdefault(u, set()).add(m)
+    for u, m in zip(rated.user_id, rated.movie_id):
+        seen.setdefault(u, set()).add(m)
+    liked, hits = 0, 0
+    graders = set()
+    for (u, m), rows in held.groupby(["user_id", "movie_id"]):
+        last = rows.sort_values(["graded_at", "grade"]).iloc[-1]
+        if last.grade < liked_grade or m not in means.index or m in seen.get(u, set()):
+            continue
+        top = [c for c in order if c not in seen.get(u, set())][:k]
+        graders.add(u)
+        liked += 1
+        hits += m in top
+    return len(graders), liked, hits
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_holdout_hit_rate_against_brute_force(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    rows = {r.predictor: r for r in model_jobs.grader_holdout_hit_rate(spark, data_dir).collect()}
+    n_graders, n_liked, n_hits = _brute_holdout_baseline(spark, data_dir)
+    base = rows["baseline"]
+    assert (base.n_graders, base.n_liked, base.n_hits) == (n_graders, n_liked, n_hits)
+    model = rows["model"]
+    assert (model.n_graders, model.n_liked) == (n_graders, n_liked)
+    assert 0 <= model.n_hits <= model.n_liked
+    if n_liked:
+        assert model.hit_rate == pytest.approx(model.n_hits / n_liked)
