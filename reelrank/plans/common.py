@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.baseline import movie_means
 from reelrank.operators.split import split_ratings
-from reelrank.operators.support import DEFAULT_MIN_RATINGS, drop_rare_movies
+from reelrank.operators.support import DEFAULT_MIN_RATINGS, drop_rare_movies, kept_movies, rating_rows
 from reelrank.session import read_table
 from reelrank.sources.catalog import catalog_titles, extract_catalog
 
@@ -27,6 +28,28 @@ def kept_rows(spark: SparkSession, data_dir: str, min_ratings: int = DEFAULT_MIN
     return drop_rare_movies(ratings(spark, data_dir), min_ratings)
 
 
+def candidate_movie_ids(spark: SparkSession, data_dir: str, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
+    """``movie_id`` of every movie a recommender may offer, from the per-movie counts alone.
+
+    The same set as the kept rows' movies (each kept movie has at least
+    ``min_ratings`` rows), found by one partially aggregated pass instead of
+    re-reading and de-duplicating the kept rows.
+    """
+    return kept_movies(ratings(spark, data_dir), min_ratings).select("movie_id")
+
+
+def kept_movie_means(spark: SparkSession, data_dir: str, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
+    """Each kept movie's mean rating and row count over all kept rows, in one pass.
+
+    Every rating row of a kept movie is a kept row, so the means over the
+    rating rows of movies with at least ``min_ratings`` rows are the kept
+    rows' means; the rarity filter and the averages share one partially
+    aggregated shuffle and the kept rows are never materialised.
+    """
+    means = movie_means(rating_rows(ratings(spark, data_dir)))
+    return means.where(F.col("n_ratings") >= F.lit(min_ratings))
+
+
 def split_rows(spark: SparkSession, data_dir: str, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
     return split_ratings(kept_rows(spark, data_dir, min_ratings), SEED, TEST_FRACTION)
 

@@ -39,7 +39,7 @@ KEPT_ROWS_SQL = f"WITH {KEPT_SQL} SELECT user_id, movie_id, rating FROM kept"
 
 def movie_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model: each kept movie's mean rating over all kept rows."""
-    return baseline.movie_means(common.kept_rows(spark, data_dir))
+    return common.kept_movie_means(spark, data_dir)
 
 
 MOVIE_MEANS_SQL = f"""WITH {KEPT_SQL}
@@ -203,7 +203,7 @@ SELECT k.user_id, k.movie_id, k.rating, c.title FROM kept k LEFT JOIN catalog c
 
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie means with catalog titles, one output row per movie."""
-    means = baseline.movie_means(common.kept_rows(spark, data_dir))
+    means = common.kept_movie_means(spark, data_dir)
     return titles.attach_titles(means, common.catalog(spark, data_dir)).select("movie_id", "mean_rating", "title")
 
 

@@ -81,7 +81,7 @@ FROM scored"""
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target user paired with every movie that survived the rarity filter."""
-    return ranking.candidate_pairs(common.kept_rows(spark, data_dir), TARGET_USER)
+    return ranking.candidate_pairs(common.candidate_movie_ids(spark, data_dir), TARGET_USER)
 
 
 CANDIDATE_PAIRS_SQL = f"WITH {KEPT_SQL} SELECT DISTINCT CAST({TARGET_USER} AS BIGINT) AS user_id, movie_id FROM kept"
@@ -96,7 +96,7 @@ def _target_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate movies the target user has neither rated nor graded."""
-    pairs = ranking.candidate_pairs(common.kept_rows(spark, data_dir), TARGET_USER)
+    pairs = ranking.candidate_pairs(common.candidate_movie_ids(spark, data_dir), TARGET_USER)
     return ranking.exclude_seen(pairs, _target_seen(spark, data_dir))
 
 
@@ -124,8 +124,7 @@ def top_k_scores(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFram
     work is candidates x 15 plus the sum of the users' needs, never users x
     candidates.
     """
-    kept = common.kept_rows(spark, data_dir)
-    cands = ranking.candidate_movies(kept)
+    cands = common.candidate_movie_ids(spark, data_dir)
     classes = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in STANDIN_USER_CLASSES])
     user_vec = F.array(F.lit(1.0), (F.col("a") - 2).cast("double") / 2, (F.col("b") - 1).cast("double") / 2)
     per_class = (
@@ -167,7 +166,7 @@ FROM scored QUALIFY position <= 20"""
 
 def recommend_by_baseline(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For the target grader, the k unseen kept movies with the highest mean rating, with titles."""
-    means = baseline.movie_means(common.kept_rows(spark, data_dir))
+    means = common.kept_movie_means(spark, data_dir)
     target = F.lit(TARGET_USER).cast("bigint")
     pairs = means.select(target.alias("user_id"), "movie_id", "mean_rating", "n_ratings")
     unseen = ranking.exclude_seen(pairs, _target_seen(spark, data_dir))
@@ -194,7 +193,7 @@ def recommend_by_baseline_all_users(spark: SparkSession, data_dir: str, k: int =
     (distributed), and each grader takes ranks 1..k + s, s being how many
     candidates they have seen, then drops the seen ones.
     """
-    means = baseline.movie_means(common.kept_rows(spark, data_dir))
+    means = common.kept_movie_means(spark, data_dir)
     ranked = ranking.ranked(means.select("movie_id", "mean_rating"), [F.desc("mean_rating"), F.asc("movie_id")])
     graders = common.preferences(spark, data_dir).select("user_id").distinct()
     seen = ranking.seen_movies(common.preferences(spark, data_dir), common.ratings(spark, data_dir), graders)
