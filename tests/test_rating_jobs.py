@@ -1,5 +1,7 @@
 import pytest
 
+from reelrank.operators import baseline, ranking
+from reelrank.plans import common
 from reelrank.plans import rating_jobs as j
 from tests.oracle import assert_same
 
@@ -26,3 +28,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql) >= 0
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_one_pass_candidates_and_means_equal_kept_rows(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    kept = common.kept_rows(spark, data_dir)
+    by_rows = {r.movie_id for r in ranking.candidate_movies(kept).collect()}
+    assert {r.movie_id for r in common.candidate_movie_ids(spark, data_dir).collect()} == by_rows
+    slow = {r.movie_id: (r.mean_rating, r.n_ratings) for r in baseline.movie_means(kept).collect()}
+    fast = {r.movie_id: (r.mean_rating, r.n_ratings) for r in common.kept_movie_means(spark, data_dir).collect()}
+    assert fast.keys() == slow.keys()
+    for m, (mean, n) in slow.items():
+        assert fast[m][1] == n and fast[m][0] == pytest.approx(mean)
