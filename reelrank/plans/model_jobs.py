@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, baseline, factors, metrics, ranking, split, titles
+from reelrank.operators import aggregated_als, als, baseline, factors, metrics, ranking, split, titles
 from reelrank.operators.split import assign_folds
 from reelrank.plans import common
 from reelrank.plans.common import TARGET_USER, TOP_K
@@ -67,10 +67,24 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Rare movies are dropped, a seeded tenth is held out, ALS is fitted on the
     rest, and the baseline's means are taken over all kept rows.
     """
+    return _evaluate(spark, data_dir, als.fit_als)
+
+
+def evaluate_model_aggregated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation run with ALS fitted by per-id partial aggregation.
+
+    Same split, baseline and columns as ``evaluate_model``; the factors come
+    from ``aggregated_als.fit``, whose work per movie or user is spread over
+    every task holding its rows, for ratings where one id holds a large share.
+    """
+    return _evaluate(spark, data_dir, aggregated_als.fit)
+
+
+def _evaluate(spark: SparkSession, data_dir: str, fit) -> DataFrame:
     s = _persisted_split(spark, data_dir)
     try:
         train, test = split.train_rows(s), split.test_rows(s)
-        model = als.fit_als(train)
+        model = fit(train)
         model_row = _model_error_row(model, test).select(F.lit("model").alias("predictor"), "*")
         means = baseline.movie_means(s.drop("is_test"))
         base_row = metrics.baseline_error(test, means).select(F.lit("baseline").alias("predictor"), "*")
