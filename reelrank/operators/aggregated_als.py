@@ -4,8 +4,9 @@ Spark's blocked ALS keeps every rating of an id inside that id's block, so a
 movie holding a third of all rows is accumulated and solved by one task each
 iteration. Here each half-step is plain table work instead:
 
-1. the rating rows are joined with the fixed side's factors (adaptive
-   execution broadcasts a small factor table and splits a skewed key);
+1. the rating rows are joined with the fixed side's factors: the movie
+   factors are broadcast when their counted size is within a bound, and the
+   user factors are left to adaptive execution, which splits a skewed key;
 2. each row contributes the flattened outer product ``f f'`` and ``rating * f``
    as one vector, summed per id with ``Summarizer.sum``, which merges partial
    sums map-side, so a hot id costs one partial row per task, never one task;
@@ -83,13 +84,18 @@ def _solver(rank: int, reg: float):
     return solve
 
 
-def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, reg: float) -> DataFrame:
+def solve_side(
+    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, reg: float, broadcast_fixed: bool = False
+) -> DataFrame:
     """New factors ``id, features`` for every ``key`` id from the ``other`` side's fixed factors.
 
     Rows whose ``other`` id has no factors add nothing; an id left with no
-    rows gets no factors.
+    rows gets no factors. With ``broadcast_fixed`` (only for a table whose
+    size the caller has bounded) the rating rows are joined where they lie
+    and only the per-id partial sums are shuffled.
     """
-    joined = ratings.join(fixed.select(F.col("id").alias(other), "features"), other, "inner")
+    side = fixed.select(F.col("id").alias(other), "features")
+    joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, other, "inner")
     summed = joined.groupBy(key).agg(
         Summarizer.sum(_normal_terms(F.col("features"), F.col("rating"))).alias("_s"),
         F.count(F.lit(1)).alias("n"),
@@ -106,16 +112,25 @@ def _settle(factors: DataFrame) -> DataFrame:
     return settled
 
 
+# Bytes one movie factor row may take in a broadcast: id, array header and padding, plus the floats.
+_ROW_OVERHEAD_BYTES = 64
+
+
 def fit(
     train: DataFrame,
     rank: int = DEFAULT_RANK,
     max_iter: int = DEFAULT_MAX_ITER,
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
+    broadcast_limit_bytes: int = 256 << 20,
 ) -> FactorModel:
     """Fit explicit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
     ``train`` is read twice per iteration, so the caller should persist it.
+    The distinct movies are counted once; when that count times the size of
+    one factor row is within ``broadcast_limit_bytes``, the movie factors are
+    broadcast in every user half-step. Otherwise, and always for the user
+    factors, the join is left to adaptive execution.
     """
     shared_root(train.sparkSession)
     rows = train.select(
@@ -123,11 +138,13 @@ def fit(
         F.col("movie_id").cast("bigint").alias("movie_id"),
         F.col("rating").cast("double").alias("rating"),
     ).where(F.col("rating").isNotNull())
+    n_movies = rows.select("movie_id").distinct().count()
+    small_movies = n_movies * (rank * 4 + _ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes
     users = _settle(initial_factors(rows.select(F.col("user_id").alias("id")), rank, seed))
     movies = None
     for _ in range(max_iter):
         movies = _settle(solve_side(rows, users, "movie_id", "user_id", rank, reg))
-        users = _settle(solve_side(rows, movies, "user_id", "movie_id", rank, reg))
+        users = _settle(solve_side(rows, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies))
     if movies is None:
         movies = _settle(solve_side(rows, users, "movie_id", "user_id", rank, reg))
     return FactorModel(userFactors=users, itemFactors=movies, rank=rank)

@@ -74,3 +74,14 @@ def test_evaluation_run(spark, small_dir):
     assert rows["model"].n_test == plain["model"].n_test
     assert rows["baseline"].rmse == pytest.approx(plain["baseline"].rmse)
     assert math.isfinite(rows["model"].rmse) and rows["model"].n_scored <= rows["model"].n_test
+
+
+def test_bounded_movie_factors_keep_ratings_in_place(spark):
+    rows = _hot_movie_rows()
+    train = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    movies = aggregated_als.initial_factors(train.select(train.movie_id.alias("id")), 3, 42)
+    step = aggregated_als.solve_side(train, movies, "user_id", "movie_id", 3, 0.05, broadcast_fixed=True)
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    # The rating rows join by broadcast; the only shuffle on user_id carries partial sums.
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("hashpartitioning(user_id") == 1
