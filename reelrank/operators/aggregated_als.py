@@ -7,9 +7,10 @@ iteration. Here each half-step is plain table work instead:
 1. the rating rows are joined with the fixed side's factors: the movie
    factors are broadcast when their counted size is within a bound, and the
    user factors are left to adaptive execution, which splits a skewed key;
-2. each row contributes the flattened outer product ``f f'`` and ``rating * f``
-   as one vector, summed per id with ``Summarizer.sum``, which merges partial
-   sums map-side, so a hot id costs one partial row per task, never one task;
+2. each row contributes the upper triangle of ``f f'`` and ``rating * f`` as
+   plain products, summed per id by a code-generated hash aggregation that
+   merges partial sums map-side, so a hot id costs one partial row per task,
+   never one task;
 3. every id's normal equations ``(F'F + reg * n * I) x = F'r`` are solved in
    batches with numpy inside ``mapInPandas``; the system is rank x rank, so a
    batch is small whatever the id's row count.
@@ -29,8 +30,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,21 +60,26 @@ def initial_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return raw.select("id", F.transform(F.col("_v"), lambda x: (x / norm).cast("float")).alias("features"))
 
 
-def _normal_terms(features: Column, rating: Column) -> Column:
-    """One vector per row: the flattened outer product of ``features``, then ``rating * features``."""
-    f = F.transform(features, lambda x: x.cast("double"))
-    outer = F.flatten(F.transform(f, lambda x: F.transform(f, lambda y: x * y)))
-    return array_to_vector(F.concat(outer, F.transform(f, lambda x: x * rating.cast("double"))))
+def _normal_terms(features: Column, rating: Column, rank: int) -> list[Column]:
+    """Per row: the upper triangle of ``f f'`` (row by row), then ``rating * f``, as plain products."""
+    f = [features.getItem(i).cast("double") for i in range(rank)]
+    upper = [f[i] * f[j] for i in range(rank) for j in range(i, rank)]
+    return upper + [x * rating.cast("double") for x in f]
 
 
 def _solver(rank: int, reg: float):
+    rows_i, cols_i = np.triu_indices(rank)
+    n_upper = len(rows_i)
+
     def solve(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             sums = np.stack(pdf["sums"].to_numpy())
-            gram = sums[:, : rank * rank].reshape(-1, rank, rank)
-            rhs = sums[:, rank * rank :]
+            gram = np.zeros((len(pdf), rank, rank))
+            gram[:, rows_i, cols_i] = sums[:, :n_upper]
+            gram[:, cols_i, rows_i] = sums[:, :n_upper]
+            rhs = sums[:, n_upper:]
             n = pdf["n"].to_numpy(dtype=np.float64)
             gram = gram + (reg * n)[:, None, None] * np.eye(rank)[None, :, :]
             x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
@@ -96,11 +100,12 @@ def solve_side(
     """
     side = fixed.select(F.col("id").alias(other), "features")
     joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, other, "inner")
+    terms = _normal_terms(F.col("features"), F.col("rating"), rank)
     summed = joined.groupBy(key).agg(
-        Summarizer.sum(_normal_terms(F.col("features"), F.col("rating"))).alias("_s"),
-        F.count(F.lit(1)).alias("n"),
+        *[F.sum(t).alias(f"_s{i}") for i, t in enumerate(terms)], F.count(F.lit(1)).alias("n")
     )
-    systems = summed.select(F.col(key).cast("bigint").alias("id"), vector_to_array(F.col("_s")).alias("sums"), "n")
+    sums = F.array(*[F.col(f"_s{i}") for i in range(len(terms))])
+    systems = summed.select(F.col(key).cast("bigint").alias("id"), sums.alias("sums"), "n")
     return systems.mapInPandas(_solver(rank, reg), "id BIGINT, features ARRAY<FLOAT>")
 
 

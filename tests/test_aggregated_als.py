@@ -63,8 +63,9 @@ def test_sums_combine_before_the_shuffle(spark):
     train = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     users = aggregated_als.initial_factors(train.select(train.user_id.alias("id")), 3, 42)
     plan = aggregated_als.solve_side(train, users, "movie_id", "user_id", 3, 0.05)._jdf.queryExecution().executedPlan().toString()
-    # A partial aggregate sits below the exchange on movie_id and a final one above it.
-    assert plan.count("ObjectHashAggregate") >= 2 or plan.count("SortAggregate") >= 2
+    # Partial sums per movie are taken before the exchange on movie_id and merged after it.
+    assert "partial_sum" in plan
+    assert plan.index("partial_sum") > plan.index("hashpartitioning(movie_id")
 
 
 def test_evaluation_run(spark, small_dir):
