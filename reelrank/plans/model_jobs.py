@@ -372,7 +372,8 @@ def grader_holdout_hit_rate(
         )
 
         model_top = als.recommend_many(model, graders, cands, seen, k)
-        means = baseline.movie_means(s.drop("is_test")).join(cands, "movie_id", "left_semi")
+        # The kept rows' means cover exactly the candidate movies.
+        means = baseline.movie_means(s.drop("is_test"))
         mean_top = _top_by_mean(means, graders, seen, k)
         out = _hit_row("model", model_top, liked).unionByName(_hit_row("baseline", mean_top, liked))
         return _settle(out)
