@@ -4,9 +4,10 @@ Spark's blocked ALS keeps every rating of an id inside that id's block, so a
 movie holding a third of all rows is accumulated and solved by one task each
 iteration. Here each half-step is plain table work instead:
 
-1. the rating rows are joined with the fixed side's factors: the movie
-   factors are broadcast when their counted size is within a bound, and the
-   user factors are left to adaptive execution, which splits a skewed key;
+1. the rating rows, placed once by user and a movie-derived salt, are joined
+   with the fixed side's factors: the user factors, repeated once per salt,
+   are shuffled to the rows, and the movie factors are broadcast when their
+   counted size is within a bound (adaptive execution otherwise);
 2. each row contributes the upper triangle of ``f f'`` and ``rating * f`` as
    plain products, summed per id by a code-generated hash aggregation that
    merges partial sums map-side, so a hot id costs one partial row per task,
@@ -89,17 +90,31 @@ def _solver(rank: int, reg: float):
 
 
 def solve_side(
-    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, reg: float, broadcast_fixed: bool = False
+    ratings: DataFrame,
+    fixed: DataFrame,
+    key: str,
+    other: str,
+    rank: int,
+    reg: float,
+    broadcast_fixed: bool = False,
+    salts: int = 0,
 ) -> DataFrame:
     """New factors ``id, features`` for every ``key`` id from the ``other`` side's fixed factors.
 
     Rows whose ``other`` id has no factors add nothing; an id left with no
     rows gets no factors. With ``broadcast_fixed`` (only for a table whose
     size the caller has bounded) the rating rows are joined where they lie
-    and only the per-id partial sums are shuffled.
+    and only the per-id partial sums are shuffled. With ``salts`` the rating
+    rows carry ``_salt`` in 0..salts-1 and are already placed by
+    ``(other, _salt)``; each fixed row is repeated once per salt and the join
+    runs on both columns, so only the fixed side moves.
     """
     side = fixed.select(F.col("id").alias(other), "features")
-    joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, other, "inner")
+    on = [other]
+    if salts:
+        side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        on = [other, "_salt"]
+    joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, on, "inner")
     terms = _normal_terms(F.col("features"), F.col("rating"), rank)
     summed = joined.groupBy(key).agg(
         *[F.sum(t).alias(f"_s{i}") for i, t in enumerate(terms)], F.count(F.lit(1)).alias("n")
@@ -128,28 +143,47 @@ def fit(
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
     broadcast_limit_bytes: int = 256 << 20,
+    salts: int = 16,
 ) -> FactorModel:
     """Fit explicit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
-    ``train`` is read twice per iteration, so the caller should persist it.
-    The distinct movies are counted once; when that count times the size of
-    one factor row is within ``broadcast_limit_bytes``, the movie factors are
-    broadcast in every user half-step. Otherwise, and always for the user
-    factors, the join is left to adaptive execution.
+    The rating rows are placed once, hash-partitioned by user and a salt
+    taken from the movie id, and persisted: a user's rows spread over
+    ``salts`` partitions, so a hot user never lands in one task, and the
+    movie half-steps join them with the user factors (repeated once per
+    salt) without moving them. The distinct movies are counted once; when
+    that count times the size of one factor row is within
+    ``broadcast_limit_bytes``, the movie factors are broadcast in every user
+    half-step, and otherwise that join is left to adaptive execution.
     """
-    shared_root(train.sparkSession)
-    rows = train.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.col("movie_id").cast("bigint").alias("movie_id"),
-        F.col("rating").cast("double").alias("rating"),
-    ).where(F.col("rating").isNotNull())
-    n_movies = rows.select("movie_id").distinct().count()
-    small_movies = n_movies * (rank * 4 + _ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes
-    users = _settle(initial_factors(rows.select(F.col("user_id").alias("id")), rank, seed))
-    movies = None
-    for _ in range(max_iter):
-        movies = _settle(solve_side(rows, users, "movie_id", "user_id", rank, reg))
-        users = _settle(solve_side(rows, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies))
-    if movies is None:
-        movies = _settle(solve_side(rows, users, "movie_id", "user_id", rank, reg))
-    return FactorModel(userFactors=users, itemFactors=movies, rank=rank)
+    spark = train.sparkSession
+    shared_root(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        train.select(
+            F.col("user_id").cast("bigint").alias("user_id"),
+            F.col("movie_id").cast("bigint").alias("movie_id"),
+            F.col("rating").cast("double").alias("rating"),
+        )
+        .where(F.col("rating").isNotNull())
+        .withColumn("_salt", F.pmod(F.xxhash64(F.col("movie_id")), F.lit(salts)).cast("int"))
+        .repartition(n_parts, "user_id", "_salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        n_movies = placed.select("movie_id").distinct().count()
+        small_movies = n_movies * (rank * 4 + _ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes
+
+        def movie_step(users: DataFrame) -> DataFrame:
+            return _settle(solve_side(placed, users, "movie_id", "user_id", rank, reg, salts=salts))
+
+        users = _settle(initial_factors(placed.select(F.col("user_id").alias("id")), rank, seed))
+        movies = None
+        for _ in range(max_iter):
+            movies = movie_step(users)
+            users = _settle(solve_side(placed, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies))
+        if movies is None:
+            movies = movie_step(users)
+        return FactorModel(userFactors=users, itemFactors=movies, rank=rank)
+    finally:
+        placed.unpersist()

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.operators import aggregated_als
 from reelrank.plans import model_jobs
@@ -86,3 +87,20 @@ def test_bounded_movie_factors_keep_ratings_in_place(spark):
     # The rating rows join by broadcast; the only shuffle on user_id carries partial sums.
     assert "BroadcastHashJoin" in plan
     assert plan.count("hashpartitioning(user_id") == 1
+
+
+def test_placed_ratings_stay_put_in_the_movie_step(spark):
+    rows = _hot_movie_rows()
+    train = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    placed = train.withColumn("_salt", F.pmod(F.xxhash64("movie_id"), F.lit(4)).cast("int")).repartition(8, "user_id", "_salt")
+    users = aggregated_als.initial_factors(train.select(train.user_id.alias("id")), 3, 42)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        step = aggregated_als.solve_side(placed, users, "movie_id", "user_id", 3, 0.05, salts=4)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The rating rows are shuffled once, by the placement; the join adds an exchange only for the factors.
+    assert plan.count("hashpartitioning(user_id#") == 2
+    assert plan.count("REPARTITION_BY_NUM") == 1
