@@ -336,6 +336,7 @@ def grader_holdout_hit_rate(
     k: int = TOP_K,
     n_folds: int = HOLDOUT_FOLDS,
     liked_grade: float = LIKED_GRADE,
+    reg: float = als.DEFAULT_REG,
 ) -> DataFrame:
     """How often the top-k recommendations find movies a grader liked but kept back.
 
@@ -348,6 +349,7 @@ def grader_holdout_hit_rate(
     least ``liked_grade`` and it can be recommended at all: a kept movie the
     grader has not rated. ``hit_rate`` is hits over liked pairs; the movie-mean
     recommender over the same graders and exclusions is reported beside it.
+    ``reg`` is the ALS regularisation.
     """
     s = _persisted_split(spark, data_dir)
     try:
@@ -355,7 +357,7 @@ def grader_holdout_hit_rate(
         folded = assign_folds(prefs.graded_rows(p), n_folds, common.SEED)
         held = folded.where(F.col("fold") == 0)
         grades = folded.where(F.col("fold") != 0).select("user_id", "movie_id", F.col("grade").alias("rating"))
-        model = als.fit_als(split.train_rows(s).unionByName(grades))
+        model = als.fit_als(split.train_rows(s).unionByName(grades), reg=reg)
 
         held_pairs = held.select("user_id", "movie_id").distinct()
         graders = held_pairs.select("user_id").distinct()
