@@ -167,6 +167,8 @@ def test_regularised_sweep_shares_split_and_baseline(spark, small_dir):
         assert strong[r].n_test == plain[r].n_test
         assert strong[r].baseline_rmse_compat == pytest.approx(plain[r].baseline_rmse_compat)
         assert _finite(strong[r].rmse)
+    # The stronger regularisation reaches the fit: the errors move.
+    assert any(strong[r].rmse != pytest.approx(plain[r].rmse, abs=1e-9) for r in ranks)
 
 
 def _fold(user, movie, n_folds, seed=42):
