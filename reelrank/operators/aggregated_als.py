@@ -19,9 +19,9 @@ iteration. Here each half-step is plain table work instead:
 Users are solved last in each iteration, as in Spark's ALS, and
 regularisation is scaled by each id's row count. The starting user factors
 come from a hash of the seed, id and coordinate, so a rerun or a recomputed
-partition gives the same model. Both factor tables are checkpointed every
-iteration into the session's checkpoint folder, so a lost executor never
-replays earlier iterations.
+partition gives the same model. The factor tables are checkpointed into the
+session's checkpoint folder every few iterations and at the end, so a lost
+executor replays at most those few iterations.
 """
 
 from __future__ import annotations
@@ -144,6 +144,7 @@ def fit(
     seed: int = DEFAULT_SEED,
     broadcast_limit_bytes: int = 256 << 20,
     salts: int = 16,
+    checkpoint_interval: int = 5,
 ) -> FactorModel:
     """Fit explicit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
@@ -155,6 +156,10 @@ def fit(
     that count times the size of one factor row is within
     ``broadcast_limit_bytes``, the movie factors are broadcast in every user
     half-step, and otherwise that join is left to adaptive execution.
+    Factor tables are persisted between steps and checkpointed every
+    ``checkpoint_interval`` iterations and at the end, which bounds both the
+    lineage a lost executor replays and the copies left in the checkpoint
+    folder.
     """
     spark = train.sparkSession
     shared_root(spark)
@@ -174,16 +179,33 @@ def fit(
         n_movies = placed.select("movie_id").distinct().count()
         small_movies = n_movies * (rank * 4 + _ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes
 
-        def movie_step(users: DataFrame) -> DataFrame:
-            return _settle(solve_side(placed, users, "movie_id", "user_id", rank, reg, salts=salts))
+        held: list[DataFrame] = []
 
-        users = _settle(initial_factors(placed.select(F.col("user_id").alias("id")), rank, seed))
+        def keep(factors: DataFrame, settle: bool) -> DataFrame:
+            if settle:
+                out = _settle(factors)
+                while held:
+                    held.pop().unpersist()
+                return out
+            out = factors.persist(StorageLevel.MEMORY_AND_DISK)
+            out.count()
+            held.append(out)
+            return out
+
+        def movie_step(users: DataFrame, settle: bool) -> DataFrame:
+            return keep(solve_side(placed, users, "movie_id", "user_id", rank, reg, salts=salts), settle)
+
+        users = keep(initial_factors(placed.select(F.col("user_id").alias("id")), rank, seed), True)
         movies = None
-        for _ in range(max_iter):
-            movies = movie_step(users)
-            users = _settle(solve_side(placed, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies))
+        for i in range(max_iter):
+            settle = (i + 1) % checkpoint_interval == 0 or i == max_iter - 1
+            movies = movie_step(users, settle)
+            step = solve_side(placed, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies)
+            users = keep(step, settle)
         if movies is None:
-            movies = movie_step(users)
+            movies = movie_step(users, True)
         return FactorModel(userFactors=users, itemFactors=movies, rank=rank)
     finally:
+        for df in held:
+            df.unpersist()
         placed.unpersist()
