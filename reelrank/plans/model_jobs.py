@@ -241,19 +241,23 @@ def cross_validate_rank(
         folded.unpersist()
 
 
-def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = TARGET_USER, k: int = TOP_K) -> DataFrame:
+def recommend_for_user(
+    spark: SparkSession, data_dir: str, user_id: int = TARGET_USER, k: int = TOP_K, fit=als.fit_als
+) -> DataFrame:
     """The whole recommendation run for one grader.
 
     The grader's grades are added to the training rows, ALS is fitted, and the
     k best-predicted kept movies the grader has neither graded nor rated are
-    returned with titles.
+    returned with titles. ``fit`` may be ``aggregated_als.fit`` where one
+    movie or user holds a large share of the rows; scoring needs only the
+    factor tables.
     """
     s = _persisted_split(spark, data_dir)
     try:
         p = common.preferences(spark, data_dir).where(F.col("user_id") == F.lit(user_id))
         grades = prefs.graded_rows(p).select("user_id", "movie_id", F.col("grade").alias("rating"))
         train = split.train_rows(s).unionByName(grades)
-        model = als.fit_als(train)
+        model = fit(train)
         seen = ranking.seen_movies(p, common.ratings(spark, data_dir).where(F.col("user_id") == F.lit(user_id)))
         cands = ranking.candidate_movies(s)
         top = als.recommend_one(model, user_id, cands, seen, k)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, ranking, split
+from reelrank.operators import aggregated_als, als, ranking, split
 from reelrank.plans import common, model_jobs, rating_jobs
 from reelrank.plans.model_jobs import pick_best_rank
 
@@ -85,6 +85,14 @@ def test_recommend_for_user_laws(spark, small_dir):
     _check_recommendation_laws(recs, kept, _seen(spark, small_dir))
 
 
+def test_recommend_for_user_with_aggregated_fit(spark, small_dir):
+    recs = model_jobs.recommend_for_user(spark, small_dir, fit=aggregated_als.fit).toPandas()
+    kept = set(common.kept_rows(spark, small_dir).select("movie_id").distinct().toPandas().movie_id)
+    assert len(recs) == 20
+    assert set(recs.user_id) == {common.TARGET_USER}
+    _check_recommendation_laws(recs, kept, _seen(spark, small_dir))
+
+
 def test_recommend_for_new_users_laws(spark, small_dir):
     recs = model_jobs.recommend_for_new_users(spark, small_dir).toPandas()
     kept = set(common.kept_rows(spark, small_dir).select("movie_id").distinct().toPandas().movie_id)
