@@ -334,6 +334,35 @@ def _hit_row(predictor: str, top: DataFrame, liked: DataFrame) -> DataFrame:
     )
 
 
+def _holdout_inputs(spark: SparkSession, data_dir: str, s: DataFrame, n_folds: int, liked_grade: float):
+    """Fitting rows, graders, their excluded movies, candidates and liked held-out pairs.
+
+    Each grader's graded pairs are put in ``n_folds`` folds by the pair hash
+    (copies of a pair share a fold) and fold 0 is held out; the fitting rows
+    are the training rows plus the other folds' grades.
+    """
+    p = common.preferences(spark, data_dir)
+    folded = assign_folds(prefs.graded_rows(p), n_folds, common.SEED)
+    held = folded.where(F.col("fold") == 0)
+    grades = folded.where(F.col("fold") != 0).select("user_id", "movie_id", F.col("grade").alias("rating"))
+    fit_rows = split.train_rows(s).unionByName(grades)
+
+    held_pairs = held.select("user_id", "movie_id").distinct()
+    graders = held_pairs.select("user_id").distinct()
+    visible = p.join(held_pairs, ["user_id", "movie_id"], "left_anti")
+    seen = ranking.seen_movies(visible, common.ratings(spark, data_dir), graders)
+    cands = ranking.candidate_movies(s)
+
+    latest = held.groupBy("user_id", "movie_id").agg(F.max(F.struct("graded_at", "grade")).alias("_last"))
+    liked = (
+        latest.where(F.col("_last.grade") >= F.lit(liked_grade))
+        .select("user_id", "movie_id")
+        .join(cands, "movie_id", "left_semi")
+        .join(seen, ["user_id", "movie_id"], "left_anti")
+    )
+    return fit_rows, graders, seen, cands, liked
+
+
 def grader_holdout_hit_rate(
     spark: SparkSession,
     data_dir: str,
@@ -357,26 +386,8 @@ def grader_holdout_hit_rate(
     """
     s = _persisted_split(spark, data_dir)
     try:
-        p = common.preferences(spark, data_dir)
-        folded = assign_folds(prefs.graded_rows(p), n_folds, common.SEED)
-        held = folded.where(F.col("fold") == 0)
-        grades = folded.where(F.col("fold") != 0).select("user_id", "movie_id", F.col("grade").alias("rating"))
-        model = als.fit_als(split.train_rows(s).unionByName(grades), reg=reg)
-
-        held_pairs = held.select("user_id", "movie_id").distinct()
-        graders = held_pairs.select("user_id").distinct()
-        visible = p.join(held_pairs, ["user_id", "movie_id"], "left_anti")
-        seen = ranking.seen_movies(visible, common.ratings(spark, data_dir), graders)
-        cands = ranking.candidate_movies(s)
-
-        latest = held.groupBy("user_id", "movie_id").agg(F.max(F.struct("graded_at", "grade")).alias("_last"))
-        liked = (
-            latest.where(F.col("_last.grade") >= F.lit(liked_grade))
-            .select("user_id", "movie_id")
-            .join(cands, "movie_id", "left_semi")
-            .join(seen, ["user_id", "movie_id"], "left_anti")
-        )
-
+        fit_rows, graders, seen, cands, liked = _holdout_inputs(spark, data_dir, s, n_folds, liked_grade)
+        model = als.fit_als(fit_rows, reg=reg)
         model_top = als.recommend_many(model, graders, cands, seen, k)
         # The kept rows' means cover exactly the candidate movies.
         means = baseline.movie_means(s.drop("is_test"))
@@ -385,3 +396,51 @@ def grader_holdout_hit_rate(
         return _settle(out)
     finally:
         s.unpersist()
+
+
+HIT_RATE_RANKS = (2, 10, 30)
+HIT_RATE_REGS = (0.01, 0.1)
+
+
+def grader_holdout_hit_rate_by_rank(
+    spark: SparkSession,
+    data_dir: str,
+    ranks: Sequence[int] = HIT_RATE_RANKS,
+    regs: Sequence[float] = HIT_RATE_REGS,
+    k: int = TOP_K,
+    n_folds: int = HOLDOUT_FOLDS,
+    liked_grade: float = LIKED_GRADE,
+) -> DataFrame:
+    """The grader hold-out hit rate of ALS at each rank and regularisation.
+
+    Tunes the model for recommendations rather than rating error: same hold-out,
+    exclusions and liked pairs as ``grader_holdout_hit_rate``, one ALS fit per
+    (rank, reg) pair, and the movie-mean ranking's hit rate as a row with NULL
+    rank and reg. The hold-out inputs are persisted once and shared by every fit.
+    """
+    s = _persisted_split(spark, data_dir)
+    kept = []
+    try:
+        fit_rows, graders, seen, cands, liked = _holdout_inputs(spark, data_dir, s, n_folds, liked_grade)
+        fit_rows, graders, seen, cands, liked = [
+            d.persist(StorageLevel.MEMORY_AND_DISK) for d in (fit_rows, graders, seen, cands, liked)
+        ]
+        kept = [fit_rows, graders, seen, cands, liked]
+        means = baseline.movie_means(s.drop("is_test"))
+        out = _hit_row("baseline", _top_by_mean(means, graders, seen, k), liked).select(
+            F.lit(None).cast("int").alias("rank"), F.lit(None).cast("double").alias("reg"), "*"
+        )
+        for reg in regs:
+            for rank in ranks:
+                model = als.fit_als(fit_rows, rank=int(rank), reg=float(reg))
+                top = als.recommend_many(model, graders, cands, seen, k)
+                row = _hit_row("model", top, liked).select(
+                    F.lit(int(rank)).alias("rank"), F.lit(float(reg)).alias("reg"), "*"
+                )
+                # Settle each fit's one-row result so the model is not needed later.
+                out = out.unionByName(_settle(row))
+        return _settle(out)
+    finally:
+        for d in kept:
+            d.unpersist()
+        s.unpersist()

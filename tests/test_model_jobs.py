@@ -228,3 +228,17 @@ def test_holdout_hit_rate_against_brute_force(spark, request, which):
     assert 0 <= model.n_hits <= model.n_liked
     if n_liked:
         assert model.hit_rate == pytest.approx(model.n_hits / n_liked)
+
+
+def test_holdout_hit_rate_by_rank_grid(spark, small_dir):
+    ranks, regs = (2, 5), (0.01, 0.1)
+    rows = model_jobs.grader_holdout_hit_rate_by_rank(spark, small_dir, ranks=ranks, regs=regs).collect()
+    n_graders, n_liked, n_hits = _brute_holdout_baseline(spark, small_dir)
+    base = [r for r in rows if r.predictor == "baseline"]
+    assert len(base) == 1 and base[0]["rank"] is None and base[0].reg is None
+    assert (base[0].n_graders, base[0].n_liked, base[0].n_hits) == (n_graders, n_liked, n_hits)
+    model = {(r["rank"], r.reg): r for r in rows if r.predictor == "model"}
+    assert set(model) == {(k, g) for k in ranks for g in regs}
+    for r in model.values():
+        assert (r.n_graders, r.n_liked) == (n_graders, n_liked)
+        assert 0 <= r.n_hits <= r.n_liked
