@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, packing, vector_search
+from reelrank.llm import decontamination, jaccard_join, language, packing, pii, quality, substring_dedup, token_counts, toxicity, vector_search
 from reelrank.session import read_table
 
 QUERY_STEP = 20
@@ -26,3 +26,49 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best-scored other vectors for every vector whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return vector_search.exact_top_k(embeddings, embeddings.where(F.col("vec_id") % QUERY_STEP == 0).select("vec_id"), k=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that an earlier one already has are gone."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and how many documents are like it."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return pii.find_personal_data(documents, pii.fit_candidate_trees(documents))
+
+
+def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document as it is, and with its personal data replaced by its kind."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in pii.KINDS))
+    found = documents.withColumn("base", pii.base_spans(F.coalesce("text", F.lit(""))))
+    # Of overlapping spans the first is replaced.
+    apart = F.filter("base", lambda s: ~F.exists("base", lambda o: (o < s) & (o["stop"] > s["start"])))
+    edits = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("new")))
+    return token_counts.token_counts(found.withColumn("edits", edits))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a network fitted on the labelled ones."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is kept, by a model fitted on the rated ones."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.fit_quality_model(quality.graded(documents, labels))
+    return quality.grade_documents(documents.select("doc_id", "text"), model).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model fitted on the documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    return language.identify_languages(documents, language.fit_language_model(documents))
