@@ -1,10 +1,10 @@
 """Near-duplicate documents: a chosen-path similarity join on sets of five-word shingles.
 
 1. Equal shingle sets are one set from here on, however many documents have it.
-2. Chosen paths. A set of n shingles picks each of its shingles with probability 1 / (0.8 n) by a shared
-   hash, and under each picked one picks again. Two sets with similarity 0.8 share one pick per level on
-   average, unlike sets hardly ever share two in a row, and independent runs repeat this until a pair is
-   missed with a probability below the target.
+2. Chosen paths. By a shared hash a set of n shingles picks about 25 of them, each with probability
+   20 / (0.8 n), and follows a share of the paths of three picks. Every path is a bucket. Sets with a
+   similarity of 0.8 have about 20 picks in common and meet in some 12 buckets; a passage that unlike
+   texts share hardly ever fills a path.
 3. Sets that end in one bucket are compared by small sketches, with a margin far wider than the sketches'
    error. What they connect are groups that hold every pair of similar sets.
 4. Inside a group all pairs are compared exactly, on whole sets, block by block.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +31,24 @@ from reelrank.llm.toxicity import _CASELESS, _IN_WORD
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Chance of meeting that the least similar pairs must have at least.
-TARGET_RECALL = 0.9995
-DEPTH = 2
-SKETCH = 64
-#: Sketches of that many least hashes are off by 0.05 (one standard deviation) at a similarity of 0.8.
-SKETCH_MARGIN = 0.25
+#: Picks that the least similar pairs have in common on average; paths that a set follows, and their length.
+PICKS = 20
+PATHS = 24
+DEPTH = 3
+SKETCH = 48
+#: Sketches of that many least hashes are off by 0.06 (one standard deviation) at a similarity of 0.8.
+SKETCH_MARGIN = 0.3
+BUCKET_BLOCK = 1024
+#: Sets of up to this many members are compared pair by pair, larger ones by leaders.
+SMALL_BUCKET = 8
 BLOCK_SETS = 192
+#: Buckets are compared in this many batches at least, and more for more sets.
+LEAST_BATCHES, SETS_PER_BATCH = 256, 4096
 
 SET_SCHEMA = "doc_id long, text_key long, n long, set_key long, paths array<long>, sketch binary"
 
 
-def runs_needed(recall: float = TARGET_RECALL, depth: int = DEPTH) -> int:
-    """Runs until a pair that shares one pick per node on average has met with this probability."""
-    met = 1.0
-    for _ in range(depth):
-        met = 1 - math.exp(-met)
-    return math.ceil(math.log(1 - recall) / math.log(1 - met))
+_TRIPLES = {m: np.array(list(combinations(range(m), DEPTH)), np.int64).reshape(-1, DEPTH) for m in range(61)}
 
 
 def _shingles(block) -> Iterator[np.ndarray]:
@@ -60,17 +62,27 @@ def _shingles(block) -> Iterator[np.ndarray]:
         yield window_hashes(hashes[first:last], np.array([0, last - first]), int(last - first))[1] if short else np.unique(found[a:b])
 
 
-def _paths(tokens: np.ndarray, runs: int, similarity: float) -> np.ndarray:
-    """Bucket of every path that the set chooses, over all runs."""
-    limit = np.uint64(min(1 / (similarity * len(tokens)), 1.0) * (2**64 - 2048))
-    ends = []
-    for run in range(runs):
-        nodes = np.array([run + 1], np.uint64) * np.uint64(0xA24BAED4963EE407)
-        for _ in range(DEPTH):
-            draws = [mix(tokens ^ node) for node in nodes]
-            nodes = np.concatenate([mix(tokens[d <= limit] + node * np.uint64(3)) for d, node in zip(draws, nodes, strict=True)] or [nodes[:0]])
-        ends.append(nodes)
-    return np.unique(np.concatenate(ends))
+def _paths(tokens: np.ndarray, similarity: float) -> np.ndarray:
+    """Buckets of the paths that the set follows. Larger sets pick and follow no shingle that a smaller
+    similar one would not, so sets of different size still meet."""
+    n = len(tokens)
+    draws = mix(tokens ^ np.uint64(0xA24BAED4963EE407))
+    picked = np.sort(draws[draws <= np.uint64(min(PICKS / (similarity * n), 1.0) * (2**64 - 2048))])[:60]
+    triples = _TRIPLES[len(picked)]
+    if not len(triples):
+        return triples[:, 0].astype(np.uint64)
+    ends = np.zeros(len(triples), np.uint64)
+    for step in range(DEPTH):
+        ends = mix(ends * np.uint64(3) + picked[triples[:, step]])
+    share = min(PATHS / math.comb(min(n, round(PICKS / similarity)), DEPTH), 1.0)
+    return ends[mix(ends) <= np.uint64(share * (2**64 - 2048))]
+
+
+def _sketch(tokens: np.ndarray) -> bytes:
+    """The least hashes of sorted tokens, filled up with the largest value."""
+    out = np.full(SKETCH, np.iinfo(np.uint32).max, np.uint32)
+    out[: len(tokens)] = tokens[:SKETCH] >> np.uint64(32)
+    return out.tobytes()
 
 
 def _linked(shared: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
@@ -106,24 +118,57 @@ def _common(tokens: list[np.ndarray], width: int = 1 << 14) -> np.ndarray:
     return out
 
 
-def _sketch_similar(tokens: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """Pairs whose estimated similarity is within the margin; sets within a sketch are compared exactly."""
-    least = np.array([t[min(len(t), SKETCH) - 1] if n > SKETCH else np.iinfo(np.uint32).max for t, n in zip(tokens, sizes, strict=True)])
-    shared = _common(tokens)
-    out = np.zeros(shared.shape, bool)
-    for i, own in enumerate(tokens):
-        reach = np.minimum(least[i], least)
-        mine = np.searchsorted(own, reach, "right")
-        theirs = np.array([np.searchsorted(t, r, "right") for t, r in zip(tokens, reach, strict=True)])
-        out[i] = shared[i] >= (SIMILARITY - SKETCH_MARGIN) * (mine + theirs - shared[i])
-    return (out | out.T) & (np.minimum.outer(sizes, sizes) >= (SIMILARITY - 1e-9) * np.maximum.outer(sizes, sizes))
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the sketches in each row of `a` and `b`; unused places hold the largest value."""
+    top = np.iinfo(np.uint32).max
+    # A sketch that is not full is the whole set, so it vouches for every value.
+    reach = np.minimum(a[:, -1], b[:, -1])[:, None]
+    both = np.sort(np.concatenate([np.broadcast_to(a, b.shape), b], axis=1), axis=1)
+    shared = ((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != top)).sum(axis=1)
+    seen = ((both <= reach) & (both != top)).sum(axis=1)
+    return shared / np.maximum(seen - shared, 1)
+
 
+def bucket_links(paths: np.ndarray, keys: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the sets of each bucket which may be similar.
 
-def in_block_pairs(members: DataFrame, group: str, key: Column) -> DataFrame:
+    In a large bucket a leader is compared with all others. Those within the margin are linked to it, and
+    those so near to it that whatever is similar to them must be within the margin too are done. The next
+    leader is taken from the rest.
+    """
+    order = np.lexsort((keys, paths))
+    paths, keys, sketches = paths[order], keys[order], sketches[order]
+    cuts = np.concatenate([np.flatnonzero(np.diff(paths, prepend=paths[0] - 1)), [len(paths)]])
+    sizes = np.diff(cuts)
+    ends, small = np.repeat(cuts[1:], sizes), np.repeat(sizes <= SMALL_BUCKET, sizes)
+    least, near = similarity - SKETCH_MARGIN, 1 - SKETCH_MARGIN / 2
+    a, b = [keys[:0]], [keys[:0]]
+    for step in range(1, SMALL_BUCKET):
+        one = np.flatnonzero(small & (np.arange(len(paths)) + step < ends))
+        for i in range(0, len(one), 1 << 15):
+            part = one[i : i + (1 << 15)]
+            part = part[_alike(sketches[part], sketches[part + step]) >= least]
+            a.append(keys[part])
+            b.append(keys[part + step])
+    for first, last in zip(cuts[:-1][sizes > SMALL_BUCKET], cuts[1:][sizes > SMALL_BUCKET], strict=True):
+        rest = np.arange(first, last)
+        while len(rest) > 1:
+            leader, rest = rest[0], rest[1:]
+            alike = _alike(sketches[leader : leader + 1], sketches[rest])
+            linked = rest[alike >= least]
+            a.append(np.full(len(linked), keys[leader]))
+            b.append(keys[linked])
+            rest = rest[alike < near]
+    a, b = np.concatenate(a), np.concatenate(b)
+    pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def in_block_pairs(members: DataFrame, group: str, key: Column, most: int = BLOCK_SETS) -> DataFrame:
     """Deal each group's members to pairs of blocks (`one` <= `two`), so that any two members meet once
     in a pair of different blocks, or in their own block's pair with itself."""
     sizes = members.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    blocks = F.ceil(F.col("size") / most).cast("int")
     dealt = members.join(sizes, group).withColumn("blocks", blocks).withColumn("block", F.pmod(key, F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     met = dealt.select("*", other)
@@ -147,8 +192,6 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     fewer than five words is one shingle; a text without words is a class of its own without links.
     Repeated rows are copies of each other. Other columns are ignored.
     """
-    runs = runs_needed()
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -156,7 +199,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                 for tokens in _shingles(block):
                     if len(tokens):
                         key = mix(np.array([mix(tokens).sum()], np.uint64)).view(np.int64)[0]
-                        rows.append((len(tokens), key, _paths(tokens, runs, similarity).view(np.int64), np.unique((tokens >> np.uint64(32)).astype(np.uint32))[:SKETCH].tobytes()))
+                        rows.append((len(tokens), key, _paths(tokens, similarity).view(np.int64), _sketch(tokens)))
                     else:
                         rows.append((0, None, None, None))
                 n, key, paths, sketch = zip(*rows, strict=True)
@@ -173,16 +216,16 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     sets = settle(filled.groupBy("set_key", "n").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("holder"), F.min("paths").alias("paths"), F.min("sketch").alias("sketch")), "sets")
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, sizes = table["set_key"].to_numpy(), table["n"].to_numpy()
-        sketches = [np.frombuffer(s.as_py(), np.uint32) for s in table["sketch"]]
-        roots = _roots(_sketch_similar(sketches, sizes) & _new_pairs(table), keys)
-        apart = roots != keys
-        return pa.table([keys[apart], roots[apart]], ["a", "b"])
+        sketches = np.frombuffer(b"".join(x.as_py() for x in table["sketch"]), np.uint32).reshape(-1, SKETCH)
+        return pa.table(bucket_links(table["path"].to_numpy(), table["set_key"].to_numpy(), sketches, similarity), ["a", "b"])
 
     places = sets.select("set_key", F.explode("paths").alias("path"))
     shared = places.groupBy("path").agg(F.count("*").alias("k")).where("k > 1").select("path")
-    met = places.join(shared, "path").join(sets.select("set_key", "n", "sketch"), "set_key")
-    candidates = in_block_pairs(met, "path", F.col("set_key")).groupBy("path", "one", "two").applyInArrow(meet, "a long, b long")
+    met = places.join(shared, "path").join(sets.select("set_key", "sketch"), "set_key")
+    dealt = in_block_pairs(met, "path", F.col("set_key"), BUCKET_BLOCK)
+    batches = max(LEAST_BATCHES, sets.count() // SETS_PER_BATCH)
+    batch = F.pmod(F.xxhash64("path", "one", "two"), F.lit(batches)).alias("batch")
+    candidates = dealt.select(batch, "path", "set_key", "sketch").groupBy("batch").applyInArrow(meet, "a long, b long")
     groups = connected_components(candidates)
 
     def compare(table: pa.Table) -> pa.Table:

@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from reelrank.llm.components import connected_components
-from reelrank.llm.jaccard_join import keep_one_per_class, near_duplicates, runs_needed
+from reelrank.llm.jaccard_join import _paths, keep_one_per_class, near_duplicates
 
 
 def shingles(text):
@@ -51,8 +53,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {(r.node, r.root) for r in found} == {(i, 100) for i in range(100, 161)} | {(i, 7) for i in [7, *range(500, 550)]}
 
 
-def test_runs_follow_the_recall():
-    assert runs_needed(0.5) < runs_needed(0.99) < runs_needed(0.9999)
+def test_sets_of_the_least_similarity_meet():
+    rng = np.random.default_rng(2)
+    missed = 0
+    for n in (5, 9, 20, 100, 1000) * 60:
+        tokens = rng.integers(0, 1 << 63, n + n // 4, dtype=np.uint64) * np.uint64(2)
+        shared = n - n // 9  # a similarity of at least 0.8
+        one, two = tokens[:n], np.concatenate([tokens[:shared], tokens[n : n + n // 9]])
+        missed += not len(np.intersect1d(_paths(one, 0.8), _paths(two, 0.8)))
+    assert missed <= 3
 
 
 def test_one_document_of_each_class_stays(documents):
