@@ -132,9 +132,9 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def bucket_links(paths: np.ndarray, keys: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the sets of each bucket which may be similar.
 
-    In a large bucket a leader is compared with all others. Those within the margin are linked to it, and
-    those so near to it that whatever is similar to them must be within the margin too are done. The next
-    leader is taken from the rest.
+    In a large bucket a leader, the least key, is compared with all others, and those within the margin are
+    linked to it. What is similar to one that is very near the leader is within the margin too; the others
+    are compared in turn with the sets still apart. The next leader is taken from what then remains.
     """
     order = np.lexsort((keys, paths))
     paths, keys, sketches = paths[order], keys[order], sketches[order]
@@ -151,14 +151,18 @@ def bucket_links(paths: np.ndarray, keys: np.ndarray, sketches: np.ndarray, simi
             a.append(keys[part])
             b.append(keys[part + step])
     for first, last in zip(cuts[:-1][sizes > SMALL_BUCKET], cuts[1:][sizes > SMALL_BUCKET], strict=True):
-        rest = np.arange(first, last)
-        while len(rest) > 1:
-            leader, rest = rest[0], rest[1:]
-            alike = _alike(sketches[leader : leader + 1], sketches[rest])
-            linked = rest[alike >= least]
-            a.append(np.full(len(linked), keys[leader]))
-            b.append(keys[linked])
-            rest = rest[alike < near]
+        apart = np.arange(first, last)
+        while len(apart) > 1:
+            leader, apart = apart[0], apart[1:]
+            ask = [leader]
+            while ask and len(apart):
+                alike = _alike(sketches[ask[-1]][None], sketches[apart])
+                ask.pop()
+                linked = alike >= least
+                a.append(np.full(int(linked.sum()), keys[leader]))
+                b.append(keys[apart[linked]])
+                ask += apart[linked & (alike < near)].tolist()
+                apart = apart[~linked]
     a, b = np.concatenate(a), np.concatenate(b)
     pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
     return pairs[:, 0], pairs[:, 1]
@@ -221,8 +225,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     places = sets.select("set_key", F.explode("paths").alias("path"))
     shared = places.groupBy("path").agg(F.count("*").alias("k")).where("k > 1").select("path")
-    met = places.join(shared, "path").join(sets.select("set_key", "sketch"), "set_key")
-    dealt = in_block_pairs(met, "path", F.col("set_key"), BUCKET_BLOCK)
+    dealt = in_block_pairs(places.join(shared, "path"), "path", F.col("set_key"), BUCKET_BLOCK).join(sets.select("set_key", "sketch"), "set_key")
     batches = max(LEAST_BATCHES, sets.count() // SETS_PER_BATCH)
     batch = F.pmod(F.xxhash64("path", "one", "two"), F.lit(batches)).alias("batch")
     candidates = dealt.select(batch, "path", "set_key", "sketch").groupBy("batch").applyInArrow(meet, "a long, b long")
