@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document and whether it is kept, by a model fitted on the rated ones."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    model = quality.fit_quality_model(quality.graded(documents, labels))
+    model = quality.fit_quality_model(documents, quality.grades(labels))
     return quality.grade_documents(documents.select("doc_id", "text"), model).drop("text")
 
 

@@ -106,7 +106,7 @@ def fit_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANG
                     ["lang", "found", "tf"],
                 )
 
-    sample = labelled_sample(training.select("doc_id", "text", "lang"), "lang", per_language)
+    sample = labelled_sample(training, training.select("doc_id", "lang"), "lang", per_language)
     rows = sample.select("lang", "text").mapInArrow(features, "lang string, found binary, tf binary").collect()
     rows.sort(key=lambda r: (r.lang, r.found, r.tf))
     idf = np.log((1 + total) / (1 + frequencies)) + 1

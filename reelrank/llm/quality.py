@@ -76,15 +76,14 @@ def fit_ordinal(
     return OrdinalModel(weights, cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))]))
 
 
-def graded(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents with a rating: grade 0 for junk, 1 for sound text marked toxic, 2 for other sound text."""
+def grades(labels: DataFrame) -> DataFrame:
+    """Rated ids: grade 0 for junk, 1 for sound text marked toxic, 2 for other sound text."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    ratings = labels.where(F.col("quality").isNotNull()).select("doc_id", grade.alias("grade"))
-    return documents.select("doc_id", "text").join(ratings, "doc_id")
+    return labels.where(F.col("quality").isNotNull()).select("doc_id", grade.alias("grade"))
 
 
-def fit_quality_model(rated: DataFrame, levels: int = 3, per_grade: int = SAMPLE_PER_GRADE) -> OrdinalModel | None:
-    """Learn from rated documents (doc_id, text, grade from 0 to levels - 1) that are not held out."""
+def fit_quality_model(documents: DataFrame, rated: DataFrame, levels: int = 3, per_grade: int = SAMPLE_PER_GRADE) -> OrdinalModel | None:
+    """Learn from documents that `rated` (doc_id, grade from 0 to levels - 1) names and that are not held out."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +95,7 @@ def fit_quality_model(rated: DataFrame, levels: int = 3, per_grade: int = SAMPLE
                     ["grade", "found", "tf"],
                 )
 
-    sample = labelled_sample(rated, "grade", per_grade).select(F.col("grade").cast("int").alias("grade"), "text")
+    sample = labelled_sample(documents, rated, "grade", per_grade).select(F.col("grade").cast("int").alias("grade"), "text")
     rows = sorted(sample.mapInArrow(features, "grade int, found binary, tf binary").collect())
     if not rows:
         return None

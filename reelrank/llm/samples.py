@@ -13,10 +13,13 @@ def held_out():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most `per_label` rows of every label, the same ones in every run whatever the partitioning."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    chosen = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull() & ~held_out())
-    ranked = chosen.select("doc_id", label, F.row_number().over(order).alias("nth"), F.xxhash64("text").alias("text_key"))
-    keys = ranked.where(F.col("nth") <= per_label).select("doc_id", label, "text_key")
-    return rows.withColumn("text_key", F.xxhash64("text")).join(F.broadcast(keys), ["doc_id", label, "text_key"], "left_semi")
+def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """`doc_id`, `text` and the label of at most `per_label` ids of every label, the same ones in every run.
+
+    `labels` has one row per labelled `doc_id`. The ids are chosen without the texts, so no text is moved
+    but those of the sample.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", label).withColumn("nth", F.row_number().over(order))
+    chosen = ranked.where(F.col("nth") <= per_label).select("doc_id", label)
+    return texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -218,9 +218,9 @@ def fit_toxicity_net(column: pa.Array, toxic: np.ndarray, rounds: int = 6, batch
 def fit_toxicity(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE) -> ToxicityNet | None:
     """Learn from a bounded sample of the labelled documents that are not held out."""
     marked = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = documents.select("doc_id", "text").join(marked, "doc_id")
-    rows = labelled_sample(known.where("toxic = 1"), "toxic", toxic_sample).union(
-        labelled_sample(known.where("toxic = 0"), "toxic", toxic_sample * CLEAN_PER_TOXIC)
+    toxic, clean = marked.where("toxic = 1"), marked.where("toxic = 0")
+    rows = labelled_sample(documents, toxic, "toxic", toxic_sample).union(
+        labelled_sample(documents, clean, "toxic", toxic_sample * CLEAN_PER_TOXIC)
     )
     found = sorted(rows.select("text", "toxic").collect())
     if len({r.toxic for r in found}) < 2:
