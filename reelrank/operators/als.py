@@ -7,19 +7,25 @@ by its number of ratings and the factors are unconstrained. Ids must fit in
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import dot
 from reelrank.operators.factors import score_pairs
-from reelrank.session import shared_root
+from reelrank.operators.ranking import top_k
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
-MIN_BLOCKS = 10
+# ALS draws its starting factors block by block, so the block count is part of
+# the model: a fixed one gives the same model on any number of cores.
+BLOCKS = 16
+USERS_PER_BLOCK = 2000
+MOVIES_PER_BLOCK = 20000
 
 
 def fit_als(
@@ -28,26 +34,19 @@ def fit_als(
     max_iter: int = DEFAULT_MAX_ITER,
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
-    num_user_blocks: int | None = None,
-    num_item_blocks: int | None = None,
+    num_user_blocks: int = BLOCKS,
+    num_item_blocks: int = BLOCKS,
     checkpoint_interval: int = 10,
 ) -> ALSModel:
     """Fit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
-    Unless given, the user and movie block counts follow the cluster's
-    parallelism (at least ``MIN_BLOCKS``), so each iteration's solve spreads
-    over every core instead of a fixed handful of tasks. ALS cuts its own
-    lineage every ``checkpoint_interval`` iterations into the session's
-    checkpoint folder, so a lost executor does not replay the fit.
+    The block counts bound how many tasks solve at once; raise them for a large
+    cluster, and keep them for models that must come out alike. Ids beyond 32
+    bits are refused by ALS. ALS cuts its own lineage every
+    ``checkpoint_interval`` iterations into the session's checkpoint folder, so
+    a lost executor does not replay the fit.
     """
-    blocks = max(MIN_BLOCKS, train.sparkSession.sparkContext.defaultParallelism)
-    num_user_blocks = num_user_blocks or blocks
-    num_item_blocks = num_item_blocks or blocks
-    rows = train.select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
+    rows = train.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -107,63 +106,61 @@ def recommend_one(model: ALSModel, user_id: int, candidates: DataFrame, seen: Da
     )
 
 
+def best_of_block(users: np.ndarray, movies: np.ndarray, seen: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per user: columns and scores of the k best unseen movies, ties to the earlier column."""
+    scores = users @ movies.T
+    scores[seen] = -np.inf
+    out = []
+    for row in scores:
+        least = np.partition(row, len(row) - k)[len(row) - k] if k < len(row) else -np.inf
+        open_ = np.flatnonzero((row >= least) & (row > -np.inf))
+        best = open_[np.argsort(-row[open_], kind="stable")][:k]
+        out.append((best, row[best]))
+    return out
+
+
 def recommend_many(model: ALSModel, users: DataFrame, candidates: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Top-k unseen candidates for many users with Spark's blocked recommender.
-
-    ``recommendForUserSubset`` scores users against all movies with factors
-    block by block and keeps a bounded top list per user, never materialising
-    user-movie pairs. To stay exact after seen and non-candidate movies are
-    removed, a user with s seen candidates needs k + s + e movies, where e is
-    the number of movies with factors that are not candidates. Users are put
-    in buckets by that need rounded up to a power of two, and each bucket is
-    fetched with its own list length, so a heavy rater makes only their own
-    bucket's lists long. Only the bucket numbers (a few dozen at most) reach
-    the driver.
+    """Top-k unseen candidates for many users, ties by ``movie_id`` ascending.
+
+    Users and candidate movies are dealt to blocks of bounded size, and every
+    block of users meets every block of movies once: the scores are one matrix
+    product, seen movies are struck out, and each user's k best of the block
+    travel on to the final ranking. Only candidates are scored. ``model`` needs
+    ``userFactors`` and ``itemFactors`` tables of ``id, features``. Users
+    without factors get no rows.
     """
-    items = movie_factors(model).select(F.col("id").alias("movie_id"))
-    cands = candidates.select("movie_id").distinct()
-    flagged = items.join(cands.select("movie_id", F.lit(True).alias("_cand")), "movie_id", "left")
-    sizes = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_cand").isNull()).alias("extra")).first()
-    n_items, extra = int(sizes["n"]), int(sizes["extra"])
-    factored_cands = flagged.where(F.col("_cand").isNotNull()).select("movie_id")
-    known_users = user_factors(model).select(F.col("id").alias("user_id"))
-    targets = users.select("user_id").distinct().join(known_users, "user_id", "left_semi")
-    seen_counts = (
-        seen.join(factored_cands, "movie_id", "left_semi")
-        .join(targets, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_s"))
-    )
-    need = F.lit(k + extra) + F.coalesce(F.col("_s"), F.lit(0))
-    # One row per user; settled once so each bucket's query does not recount the seen pairs.
-    shared_root(users.sparkSession)
-    bucketed = (
-        targets.join(seen_counts, "user_id", "left")
-        .select("user_id", F.ceil(F.log2(F.greatest(need, F.lit(1)).cast("double"))).cast("int").alias("_bucket"))
-        .checkpoint(eager=True)
+    wanted = users.select("user_id").distinct().join(user_factors(model).withColumnRenamed("id", "user_id"), "user_id")
+    offered = candidates.select("movie_id").distinct().join(movie_factors(model).withColumnRenamed("id", "movie_id"), "movie_id")
+    user_blocks = max(1, -(-wanted.count() // USERS_PER_BLOCK))
+    movie_blocks = max(1, -(-offered.count() // MOVIES_PER_BLOCK))
+    block = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    struck = (
+        seen.select("user_id", "movie_id", block("movie_id", movie_blocks).alias("movie_block"))
+        .join(offered.select("movie_id"), "movie_id", "left_semi")
+        .groupBy("user_id", "movie_block")
+        .agg(F.collect_set("movie_id").alias("seen"))
     )
-    buckets = sorted(r["_bucket"] for r in bucketed.select("_bucket").distinct().collect())
-    spark = users.sparkSession
-    parts = []
-    for b in buckets:
-        length = int(min(n_items, 2 ** b)) if n_items > 0 else 0
-        if length <= 0:
-            continue
-        subset = bucketed.where(F.col("_bucket") == F.lit(b)).select(F.col("user_id").cast("int").alias("user_id"))
-        recs = model.recommendForUserSubset(subset, length)
-        parts.append(
-            recs.select(F.col("user_id").cast("bigint").alias("user_id"), F.explode("recommendations").alias("r")).select(
-                "user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"), F.col("r.rating").cast("double").alias("prediction")
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "user_id BIGINT, movie_id BIGINT, prediction DOUBLE, position INT")
-    fetched = parts[0]
-    for p in parts[1:]:
-        fetched = fetched.unionByName(p)
-    kept = fetched.join(cands, "movie_id", "left_semi").join(
-        seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"
-    )
-    w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))
-    return kept.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= F.lit(k))
-
+    left = wanted.select("user_id", F.col("features").alias("taste"), block("user_id", user_blocks).alias("user_block"), every(movie_blocks).alias("movie_block"))
+    left = left.join(struck, ["user_id", "movie_block"], "left")
+    right = offered.select("movie_id", "features", every(user_blocks).alias("user_block"), block("movie_id", movie_blocks).alias("movie_block"))
+
+    def score(people: pa.Table, movies: pa.Table) -> pa.Table:
+        names = ["user_id", "movie_id", "prediction"]
+        if not len(people) or not len(movies):
+            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
+        movies = movies.sort_by("movie_id")
+        ids = movies["movie_id"].to_numpy()
+        matrix = lambda column: np.array(column.combine_chunks().flatten(), np.float64).reshape(len(column), -1)
+        gone = people["seen"].combine_chunks()
+        lengths = gone.value_lengths().fill_null(0).to_numpy()
+        mask = np.zeros((len(people), len(ids)), bool)
+        mask[np.repeat(np.arange(len(people)), lengths), np.searchsorted(ids, gone.flatten().to_numpy())] = True
+        best = best_of_block(matrix(people["taste"]), matrix(movies["features"]), mask, k)
+        sizes = [len(columns) for columns, _ in best]
+        columns, scores = (np.concatenate(x) for x in zip(*best, strict=True))
+        return pa.table([np.repeat(people["user_id"].to_numpy(), sizes), ids[columns], scores], names)
+
+    key = ["user_block", "movie_block"]
+    hits = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(score, "user_id long, movie_id long, prediction double")
+    return top_k(hits, k)

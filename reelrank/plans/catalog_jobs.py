@@ -82,7 +82,7 @@ upload_typed AS (
          CASE WHEN regexp_full_match(a[2], '-?[0-9]+') THEN TRY_CAST(a[2] AS BIGINT) END AS m,
          CASE WHEN regexp_full_match(trim(a[3], ' '), '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(trim(a[3], ' ') AS DOUBLE) END AS r,
-         CASE WHEN regexp_full_match(a[4], '[0-9]+') AND TRY_CAST(a[4] AS BIGINT) <= 253402300799
+         CASE WHEN regexp_full_match(a[4], '[0-9]+') AND TRY_CAST(a[4] AS BIGINT) <= 9223372036854
               THEN make_timestamp(TRY_CAST(a[4] AS BIGINT) * 1000000) END AS rated_at
   FROM upload_fields),
 upload AS (

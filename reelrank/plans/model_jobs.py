@@ -27,6 +27,7 @@ CV_FOLDS = 5
 
 
 def _persisted_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)  # a missing checkpoint folder shows before the fit, not after it
     return common.split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -277,7 +278,7 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str, k: int = TOP_K)
         grades = prefs.graded_rows(p).select("user_id", "movie_id", F.col("grade").alias("rating"))
         train = split.train_rows(s).unionByName(grades)
         model = als.fit_als(train)
-        graders = p.select("user_id").distinct()
+        graders = grades.select("user_id").distinct()
         seen = ranking.seen_movies(p, common.ratings(spark, data_dir), graders)
         top = als.recommend_many(model, graders, ranking.candidate_movies(s), seen, k)
         out = titles.attach_titles(top, common.catalog(spark, data_dir)).select(

@@ -49,7 +49,7 @@ def as_user_ratings(preferences: DataFrame, source_user: int, new_user_id: int =
 def write_preference_files(grades: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write ``user_id, movie_id, grade`` rows as per-user preference files.
 
-    The folder is replaced on each run. With ``order_by`` each user's lines are
+    The folder is replaced on each run, whatever overwrite mode the session has. With ``order_by`` each user's lines are
     written in that column's order; each user's rows go to one task, which is
     right for per-user files whose length is bounded (a grading quota, say).
     """
@@ -62,6 +62,7 @@ def write_preference_files(grades: DataFrame, path: str, order_by: str | None =
         )
     (
         out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("user_id")
         .option("sep", "\t")
         .option("header", False)

@@ -13,8 +13,8 @@ BAD_MOVIE_ID = "bad_movie_id"
 BAD_RATING = "bad_rating"
 UPLOAD_ERRORS = [TOO_FEW_FIELDS, BAD_USER_ID, BAD_MOVIE_ID, BAD_RATING]
 
-# Greatest Unix second that is still a valid timestamp (9999-12-31 23:59:59 UTC).
-MAX_UNIX_SECONDS = 253402300799
+# Greatest Unix second that a timestamp can hold: it counts microseconds in 64 bits.
+MAX_UNIX_SECONDS = (2**63 - 1) // 10**6
 
 
 def _id_field(field):
