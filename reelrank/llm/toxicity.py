@@ -45,6 +45,13 @@ class Vocabulary:
     gram_starts: np.ndarray
     gram_counts: np.ndarray
 
+    def part(self, chosen: np.ndarray) -> Vocabulary:
+        """Only the chosen words, in that order."""
+        counts = self.gram_counts[chosen]
+        starts = np.cumsum(counts) - counts
+        grams = self.grams[np.arange(int(counts.sum())) + np.repeat(self.gram_starts[chosen] - starts, counts)]
+        return Vocabulary(self.words[chosen], grams, starts, counts)
+
 
 @dataclass
 class Windows:
@@ -204,11 +211,13 @@ def fit_toxicity_net(column: pa.Array, toxic: np.ndarray, rounds: int = 6, batch
             chosen = rng.permutation(chosen)
             for i in range(0, len(chosen), batch):
                 at, goal = w.at[chosen[i : i + batch]], y[w.text[chosen[i : i + batch]]]
-                x, keep = net.inputs(v), {}
+                used = np.unique(at[at >= 0])
+                at, own = np.where(at >= 0, np.searchsorted(used, at), -1), v.part(used)
+                x, keep = net.inputs(own), {}
                 odds = net.forward(x, at, keep)
                 slope = ((_sigmoid(odds) - goal) * weight[goal] / len(at)).astype(np.float32)
                 step += 1
-                for k, g in net.gradient(v, at, slope, keep, x).items():
+                for k, g in net.gradient(own, at, slope, keep, x).items():
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.01 * (g * g - second[k])
                     net.p[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)
