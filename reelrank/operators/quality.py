@@ -124,11 +124,13 @@ def late_ratings(ratings: DataFrame) -> DataFrame:
 def grader_overlap(preferences: DataFrame, ratings: DataFrame) -> DataFrame:
     """Graders who also have ratings: their grade rows, rating rows and movies in both.
 
-    Both sides are reduced to per-(user, movie) counts before they meet, so a
-    heavy rater's history is joined as one row per movie, not per copy.
+    Only graders' ratings are counted; other raters' rows go before the first
+    grouping. Both sides are reduced to per-(user, movie) counts before they
+    meet, so a heavy rater's history is joined as one row per movie, not per copy.
     """
     grades = preferences.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_g"))
-    rated = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_r"))
+    theirs = ratings.join(preferences.select("user_id").distinct(), "user_id", "left_semi")
+    rated = theirs.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_r"))
     both = grades.join(rated, ["user_id", "movie_id"], "full_outer")
     per_user = both.groupBy("user_id").agg(
         F.coalesce(F.sum("_g"), F.lit(0)).alias("n_grades"),

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import shared_root
+
 DEFAULT_MIN_RATINGS = 50
+# Two million ids take some 50 MB in every executor.
+BROADCAST_MOVIES = 2_000_000
+MOVIE_PARTS = 32
 
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
@@ -42,14 +47,21 @@ def kept_movies(ratings: DataFrame, min_ratings: int = DEFAULT_MIN_RATINGS) -> D
 
 
 def drop_rare_movies(ratings: DataFrame, min_ratings: int = DEFAULT_MIN_RATINGS) -> DataFrame:
-    """The kept rows ``user_id, movie_id, rating``: rating rows of movies with enough support.
+    """The kept rows ``movie_id, user_id, rating``: rating rows of movies with enough support.
 
-    A semi join against the per-movie counts; that side has one row per movie,
-    so adaptive execution can broadcast it, and a skewed movie is split by the
-    skew-join rule otherwise.
+    The kept movie ids are found first and checkpointed. Up to
+    ``BROADCAST_MOVIES`` of them are broadcast, so no rating row moves. Beyond
+    that, every movie is split into ``MOVIE_PARTS`` parts by user, so a movie
+    with a large share of the ratings is not one task's work.
     """
-    keep = kept_movies(ratings, min_ratings).select("movie_id")
-    return rating_rows(ratings).select("user_id", "movie_id", "rating").join(keep, "movie_id", "left_semi")
+    shared_root(ratings.sparkSession)
+    keep = kept_movies(ratings, min_ratings).select("movie_id").checkpoint()
+    rows = rating_rows(ratings).select("movie_id", "user_id", "rating")
+    if keep.count() <= BROADCAST_MOVIES:
+        return rows.join(F.broadcast(keep), "movie_id", "left_semi")
+    parts = keep.select("movie_id", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_PARTS - 1))).alias("_part"))
+    split = rows.withColumn("_part", F.pmod(F.xxhash64("user_id"), F.lit(MOVIE_PARTS)).cast("int"))
+    return split.join(parts, ["movie_id", "_part"], "left_semi").select("movie_id", "user_id", "rating")
 
 
 def user_support(kept: DataFrame) -> DataFrame:

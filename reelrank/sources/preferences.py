@@ -49,11 +49,14 @@ def as_user_ratings(preferences: DataFrame, source_user: int, new_user_id: int =
 def write_preference_files(grades: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write ``user_id, movie_id, grade`` rows as per-user preference files.
 
-    The folder is replaced on each run, whatever overwrite mode the session has. With ``order_by`` each user's lines are
-    written in that column's order; each user's rows go to one task, which is
-    right for per-user files whose length is bounded (a grading quota, say).
+    The folder is replaced on each run, whatever overwrite mode the session has.
+    Each user's rows are brought together, so a user gets one file, and several
+    only where adaptive execution splits a very large one. With ``order_by``
+    each user's lines are written in that column's order; each user's rows then
+    go to one task, which is right for per-user files whose length is bounded
+    (a grading quota, say).
     """
-    out = grades.select("user_id", "movie_id", "grade")
+    out = grades.select("user_id", "movie_id", "grade").hint("rebalance", "user_id")
     if order_by is not None:
         out = (
             grades.repartition("user_id")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, ranking
+from reelrank.operators import als, ranking, support
 from reelrank.sources import preferences, uploads
 
 
@@ -60,6 +60,28 @@ def test_late_timestamps_are_kept(spark):
     assert got == {1: True, 2: False}
 
 
+def test_rarity_filter_moves_no_rating_row_or_splits_each_movie(spark, monkeypatch):
+    rows = spark.range(900).select(F.col("id").alias("user_id"), F.when(F.col("id") < 800, 1).otherwise(F.col("id") % 50).cast("long").alias("movie_id"), F.lit(3.0).alias("rating"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = support.drop_rare_movies(rows, 50)
+        monkeypatch.setattr(support, "BROADCAST_MOVIES", 0)
+        many = support.drop_rare_movies(rows, 50)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (few, many)]
+        found = [sorted(map(tuple, df.collect())) for df in (few, many)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in plans[0]
+    assert "_part" in plans[1].split("hashpartitioning(")[1].split(")")[0]
+    assert found[0] == found[1] == sorted((1, u, 3.0) for u in range(900) if u < 800 or u % 50 == 1)
+
+
+def test_each_user_gets_one_preference_file(spark, tmp_path):
+    rows = spark.range(400).select((F.col("id") % 4).alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("grade"))
+    preferences.write_preference_files(rows.repartition(8), str(tmp_path / "p"))
+    assert [len(list(user.glob("*.csv"))) for user in (tmp_path / "p").glob("user_id=*")] == [1, 1, 1, 1]
+
+
 def test_preference_files_are_replaced_in_any_overwrite_mode(spark, tmp_path):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
