@@ -82,6 +82,25 @@ def catalog_titles(extracted: DataFrame) -> DataFrame:
     )
 
 
+# What follows the title of a good line, past its comma.
+GENRES_PATTERN = '(?s)^[0-9]+,(?:"[^"]*(?:""[^"]*)*"|[^,"][^,]*|),(.*)\\z'
+NO_GENRES = "(no genres listed)"
+
+
+def catalog_genres(extracted_with_line: DataFrame) -> DataFrame:
+    """``movie_id, genres`` of every catalog movie, from the line that its title comes from.
+
+    Genres are separated by ``|``; empty parts are dropped and repeated ones
+    count once. A movie left without any has the one genre ``NO_GENRES``. Takes
+    an extraction made with ``keep_line``.
+    """
+    good = extracted_with_line.where(F.col("error").isNull())
+    shown = good.groupBy("movie_id").agg(F.max_by("line", "line_no").alias("line"))
+    field = F.regexp_extract(F.regexp_replace("line", "\r\\z", ""), GENRES_PATTERN, 1)
+    names = F.array_distinct(F.filter(F.split(field, "[|]", -1), lambda g: g != ""))
+    return shown.select("movie_id", F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(NO_GENRES))).alias("genres"))
+
+
 def lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files as ``(line_no, line)`` rows.
 
