@@ -7,10 +7,14 @@ by its number of ratings and the factors are unconstrained. Ids must fit in
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import dot
@@ -65,6 +69,35 @@ def fit_als(
     return als.fit(rows)
 
 
+@contextmanager
+def fits_released(spark: SparkSession) -> Iterator[None]:
+    """Release what is cached inside the block and still held at its end.
+
+    A fitted model keeps its factors cached and has no call to let them go.
+    Settle every result inside the block; tables cached before it stay, once
+    an action has filled them.
+    """
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    try:
+        yield
+    finally:
+        for key, rdd in dict(cached()).items():
+            if key not in before:
+                rdd.unpersist(False)
+
+
+def releases_fits(job: Callable) -> Callable:
+    """For a job on ``spark`` whose result is settled: release its fitted models when it ends."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with fits_released(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def user_factors(model: ALSModel) -> DataFrame:
     return model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
 

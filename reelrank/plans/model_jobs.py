@@ -37,6 +37,7 @@ def _settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@als.releases_fits
 def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factor tables of ALS fitted on the training rows."""
     s = _persisted_split(spark, data_dir)
@@ -47,6 +48,7 @@ def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         s.unpersist()
 
 
+@als.releases_fits
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row whose user and movie occur in training, with the model's prediction."""
     s = _persisted_split(spark, data_dir)
@@ -81,6 +83,7 @@ def evaluate_model_aggregated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluate(spark, data_dir, aggregated_als.fit)
 
 
+@als.releases_fits
 def _evaluate(spark: SparkSession, data_dir: str, fit) -> DataFrame:
     s = _persisted_split(spark, data_dir)
     try:
@@ -102,13 +105,15 @@ def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int], reg: float =
     settled before the next fit, so no model outlives its own step.
     """
     train, test = split.train_rows(s), split.test_rows(s)
+    s.count()  # fills the cache before the first fit, which releases what it cached
     rows = []
     for r in ranks:
-        model = als.fit_als(train, rank=r, reg=reg)
-        err = _model_error_row(model, test).select(
-            F.lit(r).cast("int").alias("rank"), "*", F.lit(None).cast("double").alias("baseline_rmse_compat")
-        )
-        rows.append(_settle(err))
+        with als.fits_released(spark):
+            model = als.fit_als(train, rank=r, reg=reg)
+            err = _model_error_row(model, test).select(
+                F.lit(r).cast("int").alias("rank"), "*", F.lit(None).cast("double").alias("baseline_rmse_compat")
+            )
+            rows.append(_settle(err))
     means = baseline.movie_means(s.drop("is_test"))
     base = metrics.baseline_error(test, means).select(
         F.lit(None).cast("int").alias("rank"),
@@ -130,6 +135,7 @@ def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int], reg: float =
     return _settle(spread.where(F.col("rank").isNotNull()))
 
 
+@als.releases_fits
 def rank_sweep(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_RANKS) -> DataFrame:
     """ALS error at each candidate rank on one hold-out, beside the baseline's error."""
     s = _persisted_split(spark, data_dir)
@@ -142,6 +148,7 @@ def rank_sweep(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_
 STRONG_REG = 0.1
 
 
+@als.releases_fits
 def rank_sweep_regularised(
     spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_RANKS, reg: float = STRONG_REG
 ) -> DataFrame:
@@ -164,6 +171,7 @@ def pick_best_rank(sweep: DataFrame, ranks: Sequence[int], metric: str = "rmse_c
     return sweep.where(F.col(metric).isNotNull()).orderBy(F.asc(metric), order).limit(1)
 
 
+@als.releases_fits
 def best_rank(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_RANKS) -> DataFrame:
     """The rank with the lowest test error in a rank sweep."""
     s = _persisted_split(spark, data_dir)
@@ -174,6 +182,7 @@ def best_rank(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_R
         s.unpersist()
 
 
+@als.releases_fits
 def tune_rank(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_RANKS) -> DataFrame:
     """The whole tuning run: sweep ranks, pick the best, refit at it and report it beside the baseline."""
     s = _persisted_split(spark, data_dir)
@@ -203,6 +212,7 @@ def tune_rank(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_R
         s.unpersist()
 
 
+@als.releases_fits
 def cross_validate_rank(
     spark: SparkSession, data_dir: str, ranks: Sequence[int] = CV_RANKS, n_folds: int = CV_FOLDS
 ) -> DataFrame:
@@ -215,15 +225,17 @@ def cross_validate_rank(
     folded = assign_folds(common.kept_rows(spark, data_dir), n_folds, common.SEED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         errors = []
+        folded.count()  # as in the sweep
         for r in ranks:
             for f in range(n_folds):
                 train = folded.where(F.col("fold") != f).drop("fold")
                 held = folded.where(F.col("fold") == f).drop("fold")
-                model = als.fit_als(train, rank=r)
-                err = _model_error_row(model, held).select(
-                    F.lit(r).cast("int").alias("rank"), F.lit(f).alias("fold"), "rmse"
-                )
-                errors.append(_settle(err))
+                with als.fits_released(spark):
+                    model = als.fit_als(train, rank=r)
+                    err = _model_error_row(model, held).select(
+                        F.lit(r).cast("int").alias("rank"), F.lit(f).alias("fold"), "rmse"
+                    )
+                    errors.append(_settle(err))
         table = errors[0]
         for e in errors[1:]:
             table = table.unionByName(e)
@@ -242,6 +254,7 @@ def cross_validate_rank(
         folded.unpersist()
 
 
+@als.releases_fits
 def recommend_for_user(
     spark: SparkSession, data_dir: str, user_id: int = TARGET_USER, k: int = TOP_K, fit=als.fit_als
 ) -> DataFrame:
@@ -270,6 +283,7 @@ def recommend_for_user(
         s.unpersist()
 
 
+@als.releases_fits
 def recommend_for_new_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Batch recommendations for every grader from one model fitted with all graders' grades."""
     s = _persisted_split(spark, data_dir)
@@ -289,6 +303,7 @@ def recommend_for_new_users(spark: SparkSession, data_dir: str, k: int = TOP_K)
         s.unpersist()
 
 
+@als.releases_fits
 def recommend_for_all_raters(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Batch top-k unseen movies for every training user, from one model fitted on the training rows."""
     s = _persisted_split(spark, data_dir)
@@ -364,6 +379,7 @@ def _holdout_inputs(spark: SparkSession, data_dir: str, s: DataFrame, n_folds: i
     return fit_rows, graders, seen, cands, liked
 
 
+@als.releases_fits
 def grader_holdout_hit_rate(
     spark: SparkSession,
     data_dir: str,
@@ -403,6 +419,7 @@ HIT_RATE_RANKS = (2, 10, 30)
 HIT_RATE_REGS = (0.01, 0.1)
 
 
+@als.releases_fits
 def grader_holdout_hit_rate_by_rank(
     spark: SparkSession,
     data_dir: str,

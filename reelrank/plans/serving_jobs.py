@@ -15,6 +15,7 @@ from reelrank.session import shared_root, source_key, work_path
 from reelrank.sources import preferences as prefs
 
 
+@als.releases_fits
 def save_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
     """Fit ALS on the training rows, without any grader's grades, and save it below ``model_dir``."""
     rows = common.split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,6 +95,7 @@ FROM lists JOIN counts USING (movie_id)"""
 SUPPORT_LEVELS = (1, 5, 10, 25, 50, 100, 200)
 
 
+@als.releases_fits
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the model and of the movie means by how often a movie was rated, with no movie dropped.
 

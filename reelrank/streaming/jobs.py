@@ -208,7 +208,8 @@ def _quota_updater(quota: int):
         if state.exists:
             seqs, ids, movies, grs = state.get
             kept = pd.DataFrame({"seq": list(seqs), "answer_id": list(ids), "movie_id": list(movies), "grade": list(grs)})
-        before = [] if kept is None else list(kept["seq"])
+        answers = lambda rows: [] if rows is None else list(zip(rows["seq"], rows["answer_id"], strict=True))
+        before = answers(kept)
         for chunk in chunks:
             frames = [f for f in (kept, chunk[columns]) if f is not None and len(f)]
             if not frames:
@@ -216,7 +217,7 @@ def _quota_updater(quota: int):
             merged = pd.concat(frames, ignore_index=True)
             merged = merged.drop_duplicates(subset=["seq", "answer_id"]).sort_values(["seq", "answer_id"])
             kept = merged.head(quota)
-        if kept is None or list(kept["seq"]) == before:
+        if kept is None or answers(kept) == before:
             return
         state.update(
             (

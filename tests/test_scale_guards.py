@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import als, ranking, support
+from reelrank.plans import model_jobs
 from reelrank.sources import preferences, uploads
 
 
@@ -90,3 +91,24 @@ def test_preference_files_are_replaced_in_any_overwrite_mode(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.user_id for r in preferences.read_preference_files(spark, str(tmp_path / "p")).collect()] == [2]
+
+
+def test_fitted_models_leave_nothing_cached(spark, small_dir):
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+    sweep = model_jobs.rank_sweep(spark, small_dir, ranks=(2, 3))
+    assert cached() <= before
+    assert sweep.count() == 2
+
+
+def test_shared_ranks_are_broadcast(spark):
+    needs = spark.range(50).select(F.col("id").alias("user_id"), F.lit(3).alias("need"))
+    ranks = spark.range(1, 100).select(F.col("id").alias("movie_id"), F.col("id").alias("rank"))
+    seen = spark.createDataFrame([(0, 1)], "user_id LONG, movie_id LONG")
+    top = ranking.top_unseen_by_rank(needs, ranks, seen, 2)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(rank" not in plan and "BroadcastHashJoin [rank" in plan
+    got = {}
+    for r in top.collect():
+        got.setdefault(r.user_id, []).append(r.movie_id)
+    assert sorted(got.pop(0)) == [2, 3] and all(sorted(m) == [1, 2] for m in got.values())
