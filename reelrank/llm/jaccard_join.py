@@ -4,7 +4,8 @@
 2. Chosen paths. By a shared hash a set of n shingles picks about 25 of them, each with probability
    20 / (0.8 n), and follows a share of the paths of three picks. Every path is a bucket. Sets with a
    similarity of 0.8 have about 20 picks in common and meet in some 12 buckets; a passage that unlike
-   texts share hardly ever fills a path.
+   texts share hardly ever fills a path. Some pairs have few picks in common and do not meet, so runs with
+   picks of their own repeat this until a pair is missed with a probability below the target.
 3. Sets that end in one bucket are compared by small sketches, with a margin far wider than the sketches'
    error. What they connect are groups that hold every pair of similar sets.
 4. Inside a group all pairs are compared exactly, on whole sets, block by block.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -31,7 +33,9 @@ from reelrank.llm.toxicity import _CASELESS, _IN_WORD
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Picks that the least similar pairs have in common on average; paths that a set follows, and their length.
+#: Chance of meeting that the least similar pairs must have at least.
+TARGET_RECALL = 0.9995
+#: For each run: picks that the least similar pairs have in common on average; paths that a set follows, and their length.
 PICKS = 20
 PATHS = 24
 DEPTH = 3
@@ -48,7 +52,27 @@ LEAST_BATCHES, SETS_PER_BATCH = 256, 4096
 SET_SCHEMA = "doc_id long, text_key long, n long, set_key long, paths array<long>, sketch binary"
 
 
-_TRIPLES = {m: np.array(list(combinations(range(m), DEPTH)), np.int64).reshape(-1, DEPTH) for m in range(61)}
+@lru_cache(maxsize=128)
+def _triples(picks: int) -> np.ndarray:
+    return np.array(list(combinations(range(picks), DEPTH)), np.int64).reshape(-1, DEPTH)
+
+
+def _followed(n: int, similarity: float) -> float:
+    """Share of its paths that a set of n shingles follows."""
+    return min(PATHS / max(math.comb(min(n, round(PICKS / similarity)), DEPTH), 1), 1.0)
+
+
+def runs_needed(recall: float = TARGET_RECALL, similarity: float = SIMILARITY) -> int:
+    """Runs until a pair of the least similarity has met with this probability.
+
+    The hardest pairs are large sets of which one is inside the other: their common picks in a run follow a
+    Poisson distribution with the mean PICKS, and all others have more or vary less.
+    """
+    apart, chance = 0.0, math.exp(-PICKS)
+    for common in range(10 * PICKS):
+        apart += chance * (1 - _followed(round(PICKS / similarity), similarity)) ** math.comb(common, DEPTH)
+        chance *= PICKS / (common + 1)
+    return max(math.ceil(math.log(1 - recall) / math.log(apart)), 1)
 
 
 def _shingles(block) -> Iterator[np.ndarray]:
@@ -62,20 +86,21 @@ def _shingles(block) -> Iterator[np.ndarray]:
         yield window_hashes(hashes[first:last], np.array([0, last - first]), int(last - first))[1] if short else np.unique(found[a:b])
 
 
-def _paths(tokens: np.ndarray, similarity: float) -> np.ndarray:
-    """Buckets of the paths that the set follows. Larger sets pick and follow no shingle that a smaller
-    similar one would not, so sets of different size still meet."""
+def _paths(tokens: np.ndarray, similarity: float, runs: int) -> np.ndarray:
+    """Buckets of the paths that the set follows in all runs. Larger sets pick and follow no shingle that a
+    smaller similar one would not, so sets of different size still meet."""
     n = len(tokens)
-    draws = mix(tokens ^ np.uint64(0xA24BAED4963EE407))
-    picked = np.sort(draws[draws <= np.uint64(min(PICKS / (similarity * n), 1.0) * (2**64 - 2048))])[:60]
-    triples = _TRIPLES[len(picked)]
-    if not len(triples):
-        return triples[:, 0].astype(np.uint64)
-    ends = np.zeros(len(triples), np.uint64)
-    for step in range(DEPTH):
-        ends = mix(ends * np.uint64(3) + picked[triples[:, step]])
-    share = min(PATHS / math.comb(min(n, round(PICKS / similarity)), DEPTH), 1.0)
-    return ends[mix(ends) <= np.uint64(share * (2**64 - 2048))]
+    limit = np.uint64(min(PICKS / (similarity * n), 1.0) * (2**64 - 2048))
+    follow = np.uint64(_followed(n, similarity) * (2**64 - 2048))
+    found = []
+    for seed in mix(np.arange(1, runs + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)):
+        picked = tokens[mix(tokens ^ seed) <= limit]
+        triples = _triples(len(picked))
+        ends = np.full(len(triples), seed)
+        for step in range(DEPTH):
+            ends = mix(ends * np.uint64(3) + picked[triples[:, step]])
+        found.append(ends[mix(ends) <= follow])
+    return np.concatenate(found)
 
 
 def _sketch(tokens: np.ndarray) -> bytes:
@@ -196,6 +221,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     fewer than five words is one shingle; a text without words is a class of its own without links.
     Repeated rows are copies of each other. Other columns are ignored.
     """
+    runs = runs_needed(similarity=similarity)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -203,7 +230,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
                 for tokens in _shingles(block):
                     if len(tokens):
                         key = mix(np.array([mix(tokens).sum()], np.uint64)).view(np.int64)[0]
-                        rows.append((len(tokens), key, _paths(tokens, similarity).view(np.int64), _sketch(tokens)))
+                        rows.append((len(tokens), key, _paths(tokens, similarity, runs).view(np.int64), _sketch(tokens)))
                     else:
                         rows.append((0, None, None, None))
                 n, key, paths, sketch = zip(*rows, strict=True)

@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.jaccard_join import _paths, keep_one_per_class, near_duplicates
+from reelrank.llm.jaccard_join import TARGET_RECALL, _paths, keep_one_per_class, near_duplicates, runs_needed
 
 
 def shingles(text):
@@ -60,10 +60,24 @@ def test_sets_of_the_least_similarity_meet():
         tokens = rng.integers(0, 1 << 63, n + n // 4, dtype=np.uint64) * np.uint64(2)
         shared = n - n // 9  # a similarity of at least 0.8
         one, two = tokens[:n], np.concatenate([tokens[:shared], tokens[n : n + n // 9]])
-        missed += not len(np.intersect1d(_paths(one, 0.8), _paths(two, 0.8)))
+        missed += not len(np.intersect1d(_paths(one, 0.8, runs_needed()), _paths(two, 0.8, runs_needed())))
     assert missed <= 3
 
 
+def test_runs_follow_the_recall():
+    assert runs_needed(0.5) < runs_needed(0.9995) < runs_needed(0.9999999)
+    assert runs_needed(similarity=0.8) < runs_needed(similarity=0.5)
+
+
+def test_hardest_pairs_meet_with_the_target_recall():
+    rng, pairs, missed = np.random.default_rng(4), 4000, 0
+    for _ in range(pairs):
+        whole = rng.integers(0, 1 << 63, 500, dtype=np.uint64) * np.uint64(2)
+        part = whole[:400]  # inside the other set, at a similarity of 0.8
+        missed += not len(np.intersect1d(_paths(np.sort(whole), 0.8, runs_needed()), _paths(np.sort(part), 0.8, runs_needed())))
+    assert missed <= (1 - TARGET_RECALL) * pairs
+
+
 def test_one_document_of_each_class_stays(documents):
     long = " ".join(map(str, range(60)))
     docs = [(5, long), (3, long + " end"), (8, "alone here"), (8, "alone here"), (9, None), (10, ""), (None, long), (3, "same id, other text")]
