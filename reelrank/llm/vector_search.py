@@ -20,14 +20,17 @@ SCALE = 64
 CELLS = 32
 CANDIDATES_PER_BLOCK = 2048
 QUERIES_PER_BLOCK = 4096
-_LARGEST = float(1 << 26)
+#: Scores beyond this do not fit a long.
+LARGEST_SCORE = (1 << 63) - 1
 
 HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def integer_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and its vector of floor(64 x), for rows whose components are all there and finite."""
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
+    # Doubles from 2**52 on are whole, and floor() would cut those that do not fit a long.
+    whole = lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+    vector = F.transform("embedding", lambda x: whole(x.cast("double") * SCALE))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & sound)
     return rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -37,7 +40,23 @@ def _matrix(ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> tuple[np.ndarray,
     ids = ids.to_numpy()
     order = np.argsort(ids, kind="stable")
     flat = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return ids[order], np.clip(flat.reshape(len(ids), -1), -_LARGEST, _LARGEST)[order]
+    return ids[order], flat.reshape(len(ids), -1)[order]
+
+
+def _large_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact scores of vectors with components of any size; one that does not fit a long is cut to its range."""
+    query = [int(x) for x in query]
+    scores = (sum(int(x) * y for x, y in zip(vector, query, strict=True)) for vector in vectors)
+    return np.array([max(-LARGEST_SCORE, min(score, LARGEST_SCORE)) for score in scores], np.int64)
+
+
+def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The same, in longs where they suffice: there, a component too large for a long meets only a zero."""
+    large = np.abs(vectors) @ np.abs(query) >= 2.0**62
+    scores = np.zeros(len(vectors), np.int64)
+    scores[~large] = np.where(query == 0, 0, vectors[~large]).astype(np.int64) @ np.where(np.abs(query) < 2.0**62, query, 0).astype(np.int64)
+    scores[large] = _large_scores(vectors[large], query)
+    return scores
 
 
 def best_in_block(
@@ -51,8 +70,12 @@ def best_in_block(
     near = queries @ corner.T
     spread = np.abs(queries) @ (width - 1)
     above = np.maximum(queries, 0) @ (width - 1)
-    rounding = np.ceil(np.abs(queries) @ np.abs(vectors).max(axis=0) * 2.0**-50)
-    exact, whole = vectors.astype(np.int64), queries.astype(np.int64)
+    reach = np.abs(queries) @ np.abs(vectors).max(axis=0)
+    if not np.isfinite(reach).all():
+        raise OverflowError("embedding components are too large to be compared")
+    rounding = np.ceil(reach * (vectors.shape[1] + 16) * 2.0**-52)
+    ordinary = max(reach.max(), np.abs(vectors).max(), np.abs(queries).max()) < 2.0**62
+    exact, whole = (vectors.astype(np.int64), queries.astype(np.int64)) if ordinary else (vectors, queries)
     want = min(k + 1, len(ids))  # one more, as the query itself may be among them
     floor = np.partition(near, len(ids) - want, axis=1)[:, len(ids) - want] - spread - 2 * rounding
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -62,7 +85,8 @@ def best_in_block(
         open_ = open_[np.argsort(-near[i, open_], kind="stable")]
         read, scores, step = 0, np.zeros(0, np.int64), 4 * k
         while read < len(open_):
-            scores = np.concatenate([scores, exact[open_[read : read + step]] @ whole[i]])
+            part = exact[open_[read : read + step]]
+            scores = np.concatenate([scores, part @ whole[i] if ordinary else _scores(part, whole[i])])
             read += step
             if read < len(open_) and len(scores) >= k:
                 certain = np.partition(scores, len(scores) - k)[len(scores) - k]
@@ -85,8 +109,8 @@ def exact_top_k(
     """The k best-scored other vectors for every `vec_id` of `query_ids`: query_id, rank, vec_id, score.
 
     Vectors that are null, empty, or hold a null or non-finite component take no part. A repeated vec_id
-    counts once, with its least vector. Only vectors of equal length are compared. Components beyond
-    2**20 in size count as that. Ties go to the smaller vec_id; other columns are ignored.
+    counts once, with its least vector. Only vectors of equal length are compared. The job fails if
+    one of the best scores does not fit a long. Ties go to the smaller vec_id; other columns are ignored.
     """
     vectors = integer_vectors(embeddings)
     asked = vectors.join(query_ids.select("vec_id").distinct(), "vec_id", "left_semi")
@@ -111,4 +135,7 @@ def exact_top_k(
 
     hits = query_blocks.groupBy(*key).cogroup(blocks.groupBy(*key)).applyInArrow(search, HIT_SCHEMA)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    best = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    too_large = F.raise_error(F.lit("a score does not fit a long")).cast("long")
+    score = F.when(F.abs("score") < LARGEST_SCORE, F.col("score")).otherwise(too_large).alias("score")
+    return best.select("query_id", "rank", "vec_id", score)

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm.vector_search import best_in_block, exact_top_k
@@ -38,3 +39,24 @@ def test_coarse_cells_lose_nothing():
         for q in range(9):
             order = sorted((-int(vectors[q] @ vectors[i]), i) for i in range(500) if i != q)[:10]
             assert [(-s, i) for s, i in zip(scores[ids == q], found[ids == q])] == order
+
+
+def test_large_components_count_whole(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(np.float32(x)) for x in rng.normal(0, 1, 4) * 2.0 ** (i % 22)]) for i in range(200)]
+    rows += [(200, [2.0**26, 0.0, 0.0, 0.0]), (201, [0.0, 2.0**22, 0.0, 1.0]), (202, [0.0, 2.0**23, 0.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = table.where("vec_id % 10 = 1")
+    got = exact_top_k(table, asked, 5, candidates_per_block=60)
+    assert {tuple(r) for r in got.collect()} == brute(rows, [i for i, _ in rows if i % 10 == 1], 5)
+
+
+def test_scores_beyond_a_long_fail(spark):
+    table = spark.createDataFrame([(0, [2.0**30]), (1, [2.0**30])], "vec_id long, embedding array<float>")
+    with pytest.raises(Exception, match="does not fit a long"):
+        exact_top_k(table, table).collect()
+
+
+def test_a_vector_far_off_leaves_the_others_right(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [-(2.0**60), 2.0**60])], "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, exact_top_k(table, table.where("vec_id < 2"), 1).collect())) == [(0, 1, 1, 8192), (1, 1, 0, 8192)]
