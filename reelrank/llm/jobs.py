@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, language, packing, pii, quality, substring_dedup, token_counts, toxicity, vector_search
+from reelrank.llm import decontamination, jaccard_join, language, packing, pii, quality, source_mix, substring_dedup, token_counts, toxicity, vector_search
 from reelrank.session import read_table
 
 QUERY_STEP = 20
@@ -72,3 +72,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     return language.identify_languages(documents, language.fit_language_model(documents))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, documents rated good being likelier."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return source_mix.mix_sources(documents, source_mix.rating_weights(labels)).drop("source")
