@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, jaccard_join, language, packing, pii, quality, source_mix, substring_dedup, token_counts, toxicity, vector_search
+from reelrank.llm import decontamination, jaccard_join, language, packing, phrases, pii, quality, source_mix, substring_dedup, token_counts, toxicity, vector_codes, vector_search
 from reelrank.session import read_table
 
 QUERY_STEP = 20
@@ -78,3 +78,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, documents rated good being likelier."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return source_mix.mix_sources(documents, source_mix.rating_weights(labels)).drop("source")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An eight-byte code for every vector, and what it loses."""
+    return vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings"))
