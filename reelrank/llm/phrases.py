@@ -25,7 +25,7 @@ LONGEST = 4
 LEAST_COUNT = 30
 TOP = 2000
 #: Bytes of text whose windows are counted together before they leave a task.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 #: Groups into which a language's phrases are dealt to find its best ones.
 SPREAD = 64
 #: Language of texts without one.
@@ -80,19 +80,8 @@ def count_windows(documents: DataFrame) -> DataFrame:
     """Windows of up to four words of one piece of text, one for every word: lang, window and n, with repetitions."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= BLOCK_BYTES:
-                yield from _flushed(held)
-                held, size = [], 0
-        yield from _flushed(held)
-
-    def _flushed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held:
-            rows = pa.Table.from_batches(held)
-            yield from _windows(rows["lang"].combine_chunks(), rows["text"].combine_chunks())
+            yield from _windows(batch.column("lang"), batch.column("text"))
 
     rows = documents.where("text IS NOT NULL").select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     return rows.mapInArrow(count, "lang string, window string, n long")
@@ -101,8 +90,8 @@ def count_windows(documents: DataFrame) -> DataFrame:
 def _beginnings(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """Counts of what sorted windows begin with: lang, phrase, words and n.
 
-    Equal beginnings are neighbours. Those that occur `least` times are returned, and the first and last ones of
-    the batch, which may go on beyond it. The empty beginning counts all words.
+    Equal beginnings are neighbours. Those that occur `least` times are returned, and each language's first and
+    last ones in the batch, which may go on beyond it. The empty beginning counts all words.
     """
     split = pc.split_pattern(batch.column("window"), " ")
     sizes = split.value_lengths().to_numpy()
@@ -112,7 +101,9 @@ def _beginnings(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     for k in range(LONGEST):
         has = lengths > k
         number[has, k] = spelling.indices.to_numpy()[(ends - sizes + k)[has]]
-    n, lang = batch.column("n").to_numpy(), batch.column("lang").dictionary_encode().indices.to_numpy()
+    lang = batch.column("lang").dictionary_encode().indices.to_numpy()
+    by_lang = np.argsort(lang, kind="stable")
+    lang, number, lengths, n = lang[by_lang], number[by_lang], lengths[by_lang], batch.column("n").to_numpy()[by_lang]
     new = np.diff(lang, prepend=-1) != 0
     found = []
     for k in range(LONGEST + 1):
@@ -120,14 +111,13 @@ def _beginnings(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
             new = new | (np.diff(number[:, k - 1], prepend=-2) != 0)
         starts = np.flatnonzero(new)
         counts = np.add.reduceat(n, starts)
-        keep = counts >= least
-        keep[[0, -1]] = True
-        keep &= lengths[starts] >= k
+        first = np.diff(lang[starts], prepend=-1) != 0
+        keep = ((counts >= least) | first | np.append(first[1:], True)) & (lengths[starts] >= k)
         found.append((starts[keep], np.full(int(keep.sum()), k, np.int32), counts[keep]))
     starts, words, counts = (np.concatenate(x) for x in zip(*found, strict=True))
     spelt = [spelling.dictionary.take(pa.array(number[starts, k], mask=words <= k)) for k in range(LONGEST)]
     phrase = pc.ascii_rtrim(pc.binary_join_element_wise(*spelt, "", " ", null_handling="skip"), " ")
-    return pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(starts)), phrase, pa.array(words), pa.array(counts)], ["lang", "phrase", "words", "n"])
+    return pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(by_lang[starts])), phrase, pa.array(words), pa.array(counts)], ["lang", "phrase", "words", "n"])
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -135,7 +125,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     The empty phrase, of 0 words, counts all words of its language, however few.
     """
-    stream = count_windows(documents).orderBy("lang", "window")
+    stream = count_windows(documents).orderBy("window")
     begun = stream.mapInArrow(lambda batches: (_beginnings(b, least) for b in batches if len(b)), "lang string, phrase string, words int, n long")
     counts = begun.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
     return counts.where((F.col("f") >= least) | (F.col("words") == 0))
