@@ -48,10 +48,9 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str) -> DataFram
     """Tokens of every document as it is, and with its personal data replaced by its kind."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     names = F.array(*(F.lit(f"<{kind.upper()}>") for kind in pii.KINDS))
-    found = documents.withColumn("base", pii.base_spans(F.coalesce("text", F.lit(""))))
     # Of overlapping spans the first is replaced.
-    apart = F.filter("base", lambda s: ~F.exists("base", lambda o: (o < s) & (o["stop"] > s["start"])))
-    edits = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("new")))
+    found = documents.withColumn("spans", pii.base_spans(F.coalesce("text", F.lit("")), apart=True))
+    edits = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.get(names, s["kind"]).alias("new")))
     return token_counts.token_counts(found.withColumn("edits", edits))
 
 

@@ -21,6 +21,9 @@ from reelrank.llm.tokens import PATTERN, encoder
 
 _PIECES = regex.compile(PATTERN)
 Edit = tuple[int, int, str]
+EDITS = "array<struct<start: bigint, stop: bigint, new: string>>"
+#: Documents edited at once; their leaves are Python lists meanwhile.
+EDITED_ROWS = 100
 
 
 class CountTree:
@@ -44,11 +47,12 @@ class CountTree:
             above[first:last] = np.add.reduceat(below[2 * first : 2 * last], np.arange(0, len(below[2 * first : 2 * last]), 2))
 
 
-def _touched(text: str, starts: list[int], edits: list[Edit]) -> tuple[int, int, str]:
-    """Leaves that these neighbouring edits change, as a range, and the text that replaces them.
+def _touched(text: str, starts: list[int], edits: list[Edit]) -> tuple[int, int, list[str]]:
+    """Leaves that these neighbouring edits change, as a range, and the pre-tokens that replace them.
 
     Splitting goes from left to right and looks at most one character ahead, so it can start one pre-token
-    before the touched ones, and from a place where both splits have a border they agree for good.
+    before the touched ones, and from a place where both splits have a border they agree for good. The new
+    pre-tokens are cut with the text after them in view, as it decides where white space ends.
     """
     first = max(bisect_right(starts, max(edits[0][0] - 1, 0)) - 2, 0)
     stop, more = edits[-1][1], 2
@@ -61,33 +65,106 @@ def _touched(text: str, starts: list[int], edits: list[Edit]) -> tuple[int, int,
         last = bisect_left(starts, stop)
         end = min(last + more, len(starts))
         if end == len(starts):
-            return first, end, new + text[stop:]
-        tail = text[stop : starts[end] + 1]
-        borders = {m.start() - len(new) + stop for m in _PIECES.finditer(new + tail)}
+            return first, end, _PIECES.findall(new + text[stop:])
+        pieces = list(_PIECES.finditer(new + text[stop : starts[end] + 1]))
+        borders = {m.start() - len(new) + stop: i for i, m in enumerate(pieces)}
         met = next((i for i in range(max(last, first + 1), end) if starts[i] in borders), None)
         if met is not None:
-            return first, met, new + text[stop : starts[met]]
+            return first, met, [m.group() for m in pieces[: borders[starts[met]]]]
         more *= 2
 
 
-def count_after(text: str, starts: list[int], counts: np.ndarray, edits: list[Edit]) -> tuple[int, int]:
-    """Tokens of `text` after the edits (start, stop, new text), and how many pre-tokens were encoded again."""
-    if not starts:
-        new = encoder().encode_text("".join(new for _, _, new in edits))
-        return len(new), 0
-    tree, again = CountTree(counts), 0
+def _regions(text: str, starts: list[int], edits: list[Edit]) -> Iterator[tuple[int, int, list[str]]]:
+    """The changed ranges of leaves, in order and apart, with their new pre-tokens."""
     edits, group = sorted(edits), []
     for i, edit in enumerate(edits):
         group.append(edit)
-        first, last, new = _touched(text, starts, group)
+        first, last, pieces = _touched(text, starts, group)
         # An edit within reach of the next one is settled together with it.
         if i + 1 < len(edits) and bisect_right(starts, max(edits[i + 1][0] - 1, 0)) - 3 < last:
             continue
-        tree.set(first, max(last, first + 1), len(encoder().encode_text(new)))
-        again, group = again + last - first, []
+        yield first, last, pieces
+        group = []
+
+
+def _count(piece: str) -> int:
+    return len(encoder().encode_text(piece))
+
+
+def count_after(text: str, starts: list[int], counts: np.ndarray, edits: list[Edit]) -> tuple[int, int]:
+    """Tokens of `text` after the edits (start, stop, new text), and how many pre-tokens were encoded again."""
+    if not starts:
+        return _count("".join(new for _, _, new in edits)), 0
+    tree, again = CountTree(counts), 0
+    for first, last, pieces in _regions(text, starts, edits):
+        tree.set(first, max(last, first + 1), sum(map(_count, pieces)))
+        again += last - first
     return tree.total(), again
 
 
+def leaves_after(text: str, starts: list[int], counts: list[int], edits: list[Edit]) -> tuple[str, list[int], list[int]]:
+    """The edited text and its leaves, from which the next edits can start."""
+    edits = sorted(edits)
+    done, at = [], 0
+    for a, b, new in edits:
+        done += [text[at:a], new]
+        at = b
+    edited = "".join([*done, text[at:]])
+    # Without leaves the whole new text is one region.
+    regions = list(_regions(text, starts, edits)) if starts else [(0, 0, _PIECES.findall(edited))]
+    new_counts, new_lengths, leaf = [], [], 0
+    lengths = np.diff([*starts, len(text)]).tolist()
+    for first, last, pieces in regions:
+        new_counts += [*counts[leaf:first], *map(_count, pieces)]
+        new_lengths += [*lengths[leaf:first], *map(len, pieces)]
+        leaf = last
+    new_lengths += lengths[leaf:]
+    return edited, (np.cumsum(new_lengths) - new_lengths).astype(int).tolist(), new_counts + list(counts[leaf:])
+
+
+LEAVES = "doc_id long, text string, starts array<int>, counts array<int>"
+
+
+def stored_counts(documents: DataFrame) -> DataFrame:
+    """Per document: doc_id, text, and the first character and token count of each of its pre-tokens.
+
+    Write this once; `edit_stored` carries it on from edit to edit, so no text is encoded whole again.
+    """
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                found = encoder().encode(block)
+                characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
+                pieces = np.searchsorted(found.starts, block.bounds)
+                starts = characters[found.starts] - np.repeat(characters[block.bounds[:-1]], np.diff(pieces))
+                lists = [pa.ListArray.from_arrays(pa.array(pieces, pa.int32()), pa.array(x.astype(np.int32))) for x in (starts, found.counts)]
+                rows = (batch.column(name).slice(block.first, len(block)) for name in ("doc_id", "text"))
+                yield pa.RecordBatch.from_arrays([*rows, *lists], ["doc_id", "text", "starts", "counts"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(store, LEAVES)
+
+
+def edit_stored(stored: DataFrame) -> DataFrame:
+    """What `stored_counts` would return for the edited texts, from its rows with a column `edits`.
+
+    Only pre-tokens that the edits touch or shift are encoded. The sum of `counts` is the number of tokens.
+    A null text without edits stays null.
+    """
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), EDITED_ROWS):
+                rows = batch.slice(first, EDITED_ROWS).to_pylist()
+                for row in rows:
+                    if edits := row.pop("edits"):
+                        changes = [(e["start"], e["stop"], e["new"]) for e in edits]
+                        row["text"], row["starts"], row["counts"] = leaves_after(row["text"] or "", row["starts"], row["counts"], changes)
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([batch.schema.field(c) for c in ("doc_id", "text", "starts", "counts")]))
+
+    return stored.select("doc_id", "text", "starts", "counts", F.col("edits").cast(EDITS).alias("edits")).mapInArrow(edit, LEAVES)
+
+
 def token_counts(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens, n_tokens_edited and n_reencoded.
 
@@ -117,6 +194,6 @@ def token_counts(documents: DataFrame) -> DataFrame:
 
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-        F.col("edits").cast("array<struct<start: bigint, stop: bigint, new: string>>").alias("edits"),
+        F.col("edits").cast(EDITS).alias("edits"),
     )
     return rows.mapInArrow(count, "doc_id long, n_tokens long, n_tokens_edited long, n_reencoded long")

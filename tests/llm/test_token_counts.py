@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelrank.llm.token_counts import count_after, token_counts
+from reelrank.llm.token_counts import count_after, edit_stored, stored_counts, token_counts
 from reelrank.llm.tokens import encoder
 from reelrank.llm.textblocks import text_blocks
 import numpy as np
@@ -45,3 +45,24 @@ def test_counts_of_a_table(spark):
     assert [r[:3] for r in got] == want
     assert all(r[3] < 20 for r in got)
     assert token_counts(table.limit(0)).count() == 0
+
+
+def test_line_feeds_before_a_word_are_split_as_in_the_whole_text():
+    text, edit = "end of line.Next part here", (12, 12, "\n\n")
+    block = next(text_blocks(pa.array([text])))
+    found = encoder().encode(block)
+    assert count_after(text, found.starts.tolist(), found.counts, [edit])[0] == len(encoder().encode_text(apply(text, [edit]))) == 9
+
+
+def test_edits_go_on_from_stored_counts(documents):
+    texts = ["Some words, and then more.  It's 1999!", "", None, "a" * 50, "é\n\n ü  x's"] * 3
+    stored = stored_counts(documents(list(enumerate(texts))))
+    plain = dict(enumerate(t or "" for t in texts))
+    for edit in ((0, 0, "\n\n"), (0, 1, "x "), (0, 0, "'s")):
+        edits = F.array(F.struct(F.lit(edit[0]).alias("start"), F.least(F.lit(edit[1]), F.length(F.coalesce("text", F.lit("")))).alias("stop"), F.lit(edit[2]).alias("new")))
+        stored = edit_stored(stored.withColumn("edits", F.when(F.col("doc_id") != 4, edits)))
+        plain = {i: t if i == 4 else edit[2] + t[edit[1] :] for i, t in plain.items()}
+    again = {r.doc_id: r for r in stored_counts(documents(list(plain.items()))).collect()}
+    for row in stored.collect():
+        assert row == again[row.doc_id]
+        assert sum(row.counts) == len(encoder().encode_text(plain[row.doc_id]))
