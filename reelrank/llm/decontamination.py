@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.tables import settle
+from reelrank.llm.tables import numbered, settle
 
 WINDOW_WORDS = 13
 #: A document is contaminated from one hit word in this many on.
@@ -108,5 +108,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, without the contaminated ones."""
+    rows = numbered(documents, "doc_id", "text")
     bad = contamination(documents, benchmark).where("contaminated").select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    return documents.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key")), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key"))
+    return rows.join(bad, same, "left_anti").toDF(*documents.columns)

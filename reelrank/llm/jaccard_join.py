@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.tables import settle
+from reelrank.llm.tables import numbered, settle
 from reelrank.llm.textblocks import mix, split_words, text_blocks, window_hashes, word_hashes
 from reelrank.llm.toxicity import _CASELESS, _IN_WORD
 
@@ -297,7 +297,8 @@ def keep_one_per_class(documents: DataFrame) -> DataFrame:
     rows = settle(first.groupBy("doc_id", "text_key").agg(F.count("*").alias("rows")), "kept")
     names = rows.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"), "rows")
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
-    kept = documents.join(names.where("rows = 1"), same, "left_semi")
+    named = numbered(documents, "doc_id", "text")
+    kept = named.join(names.where("rows = 1"), same, "left_semi")
     if rows.where("rows > 1").isEmpty():
-        return kept
-    return kept.union(documents.join(names.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return kept.toDF(*documents.columns)
+    return kept.union(named.join(names.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])).toDF(*documents.columns)

@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from reelrank.llm.hashed_text import DIMENSIONS, gram_rows, letters_only, shapes, unit
 from reelrank.llm.samples import held_out, labelled_sample
+from reelrank.llm.tables import numbered
 from reelrank.llm.textblocks import text_blocks
 
 #: Rated documents per grade to learn from.
@@ -130,3 +131,9 @@ def grade_documents(documents: DataFrame, model: OrdinalModel | None) -> DataFra
     added = zip(names, (DoubleType(), DoubleType(), BooleanType()), strict=True)
     schema = StructType([*rows.schema.fields, *(StructField(name, kind) for name, kind in added)])
     return rows.mapInArrow(grade, schema)
+
+
+def keep_good(documents: DataFrame, model: OrdinalModel | None) -> DataFrame:
+    """The documents, all columns, that the model does not reject."""
+    rows = numbered(documents, "text")
+    return grade_documents(rows, model).where("keep").select(*rows.columns).toDF(*documents.columns)

@@ -13,13 +13,20 @@ def held_out():
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
+#: Longest text to learn from, in characters, as a sample is fetched whole.
+LONGEST_TEXT = 50_000
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
     """`doc_id`, `text` and the label of at most `per_label` ids of every label, the same ones in every run.
 
-    `labels` has one row per labelled `doc_id`. The ids are chosen without the texts, so no text is moved
-    but those of the sample.
+    The ids are chosen without the texts, so no text is moved but those of the sample. An id gives one row,
+    however often it occurs on either side: its smallest label and the first of its texts in order. Ids whose texts
+    all have more than LONGEST_TEXT characters give none.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", label).withColumn("nth", F.row_number().over(order))
+    single = labels.where(F.col(label).isNotNull() & ~held_out()).groupBy("doc_id").agg(F.min(label).alias(label))
+    ranked = single.withColumn("nth", F.row_number().over(order))
     chosen = ranked.where(F.col("nth") <= per_label).select("doc_id", label)
-    return texts.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = texts.where(F.length("text") <= LONGEST_TEXT).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", label).agg(F.min("text").alias("text")).select("doc_id", "text", label)

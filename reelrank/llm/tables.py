@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from reelrank.session import work_path
 
 
+def numbered(documents: DataFrame, *kept: str) -> DataFrame:
+    """The rows with plain names for all columns but `kept`, so that columns added beside them never clash.
+
+    `toDF` with the old names undoes it.
+    """
+    return documents.toDF(*(c if c in kept else f"column_{i}" for i, c in enumerate(documents.columns)))
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write `df` below the shared folder and read it back.
 
