@@ -64,6 +64,20 @@ def drop_rare_movies(ratings: DataFrame, min_ratings: int = DEFAULT_MIN_RATINGS)
     return split.join(parts, ["movie_id", "_part"], "left_semi").select("movie_id", "user_id", "rating")
 
 
+def with_movie_columns(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add the columns of ``movies``, one row per ``movie_id``, to the rating rows of these movies; others are dropped.
+
+    ``movies`` is checkpointed and counted, and joined like the kept movies above.
+    """
+    shared_root(rows.sparkSession)
+    movies = movies.checkpoint()
+    if movies.count() <= BROADCAST_MOVIES:
+        return rows.join(F.broadcast(movies), "movie_id")
+    parts = movies.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_PARTS - 1))))
+    split = rows.withColumn("_part", F.pmod(F.xxhash64("user_id"), F.lit(MOVIE_PARTS)).cast("int"))
+    return split.join(parts, ["movie_id", "_part"]).drop("_part")
+
+
 def user_support(kept: DataFrame) -> DataFrame:
     """Per user among kept rows: rows, distinct movies and mean rating."""
     return kept.groupBy("user_id").agg(
