@@ -22,7 +22,7 @@ from reelrank.plans.grading_jobs import ANSWERS_SQL
 from reelrank.session import source_key, table_path, work_path
 from reelrank.sources.catalog import catalog_quarantine, extract_catalog, good_lines
 from reelrank.sources.uploads import good_upload_rows, parse_rating_lines, upload_quarantine
-from reelrank.streaming.changelog import read_all, read_latest, run_available, write_batch
+from reelrank.streaming.changelog import latest_of, read_all, read_before, read_merged, run_available, write_batch
 
 RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
 LINES_SCHEMA = "line_no BIGINT, line STRING"
@@ -111,12 +111,12 @@ def stream_catalog_updates(
         .trigger(availableNow=True)
         .start()
     )
-    written = read_all(spark, f"{out}/catalog", "movie_id BIGINT, title STRING, line_no BIGINT")
-    return written.groupBy("movie_id").agg(F.max_by("title", "line_no").alias("title"))
+    last_line = lambda rows: rows.groupBy("movie_id").agg(F.max_by("title", "line_no").alias("title"), F.max("line_no").alias("line_no"))
+    return read_merged(spark, f"{out}/catalog", last_line, "movie_id BIGINT, title STRING, line_no BIGINT").drop("line_no")
 
 
 def _keyed_aggregate(spark: SparkSession, job: str, data_dir: str, source, out_dir, max_files, build, keep=None):
-    """Run a streaming aggregation in update mode into a merge-on-read table keyed by movie_id or day."""
+    """Run a streaming aggregation in update mode into a merge-on-read table keyed by movie_id."""
     src = source or table_source(data_dir, "ratings")
     out = _paths(spark, job, data_dir, source, out_dir)
     updates = build(_stream(spark, src, RATINGS_SCHEMA, max_files))
@@ -143,7 +143,7 @@ def stream_movie_support(
         return rows.where(F.col("rating").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 
     out = _keyed_aggregate(spark, "movie_support", data_dir, source, out_dir, max_files, build)
-    return read_latest(spark, f"{out}/table", ["movie_id"], "movie_id BIGINT, n_ratings BIGINT")
+    return read_merged(spark, f"{out}/table", latest_of("movie_id"), "movie_id BIGINT, n_ratings BIGINT")
 
 
 def stream_movie_means(
@@ -160,7 +160,14 @@ def stream_movie_means(
     out = _keyed_aggregate(
         spark, "movie_means", data_dir, source, out_dir, max_files, build, keep=F.col("n_ratings") >= F.lit(min_ratings)
     )
-    return read_latest(spark, f"{out}/table", ["movie_id"], "movie_id BIGINT, mean_rating DOUBLE, n_ratings BIGINT")
+    return read_merged(spark, f"{out}/table", latest_of("movie_id"), "movie_id BIGINT, mean_rating DOUBLE, n_ratings BIGINT")
+
+
+DAY_SUMS = "day DATE, n_rows BIGINT, n_late BIGINT, rating_sum DOUBLE, n_rated BIGINT"
+
+
+def _sum_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(*(F.sum(c).alias(c) for c in ("n_rows", "n_late", "rating_sum", "n_rated")))
 
 
 def stream_daily_ratings(
@@ -172,27 +179,51 @@ def stream_daily_ratings(
     of its UTC day, and late otherwise; late rows are counted apart and never
     change the day's on-time count or mean. The classification uses each
     row's own arrival time, so it does not depend on how rows are batched.
+
+    Each batch hands the sums of the days still open to the next one, below
+    ``open``. Once a row has arrived after a day's closing time, the day's sums
+    move to the finished ones below ``days``, and later batches carry them no
+    more. Late rows go there at once. A row that is on time but was delivered
+    after its day had closed opens the day again for one batch, and its sums are
+    added, so no order of delivery loses it.
     """
+    src = source or table_source(data_dir, "ratings")
+    out = _paths(spark, "daily_ratings", data_dir, source, out_dir)
+    closes = lambda day: F.timestamp_add("HOUR", F.lit(24 + CLOSE_AFTER_HOURS), day.cast("timestamp_ntz"))
+    # The row without a day holds the latest arrival time seen.
+    open_schema = f"{DAY_SUMS}, clock TIMESTAMP_NTZ"
 
-    def build(rows: DataFrame) -> DataFrame:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
         day = F.to_date("rated_at")
-        close_at = F.timestamp_add("HOUR", F.lit(24 + CLOSE_AFTER_HOURS), day.cast("timestamp_ntz"))
-        on_time = F.col("loaded_at") <= close_at
-        return (
-            rows.where(F.col("rated_at").isNotNull())
-            .select(day.alias("day"), on_time.alias("_on"), "rating")
-            .groupBy("day")
-            .agg(
-                F.count_if(F.col("_on")).alias("n_rows"),
-                F.count_if(~F.col("_on")).alias("n_late"),
-                F.sum(F.when(F.col("_on"), F.col("rating"))).alias("_sum"),
-                F.count(F.when(F.col("_on"), F.col("rating"))).alias("_n"),
-            )
+        rows = batch.where(F.col("rated_at").isNotNull()).select(day.alias("day"), (F.col("loaded_at") <= closes(day)).alias("on"), "rating", "loaded_at")
+        rated = F.when(F.col("on"), F.col("rating"))
+        sums = rows.groupBy("day").agg(
+            F.count_if("on").alias("n_rows"), F.count_if(~F.col("on")).alias("n_late"), F.coalesce(F.sum(rated), F.lit(0.0)).alias("rating_sum"),
+            F.count(rated).alias("n_rated"), F.max("loaded_at").alias("clock"),
         )
+        held = read_before(spark, f"{out}/open", batch_id, open_schema).unionByName(sums).persist()
+        try:
+            clock = F.lit(held.agg(F.max("clock")).first()[0]).cast("timestamp_ntz")
+            late = held.where("n_late > 0").select("day", F.lit(0).alias("n_rows"), "n_late", F.lit(0.0).alias("rating_sum"), F.lit(0).alias("n_rated"))
+            days = _sum_days(held.where("n_rows > 0").withColumn("n_late", F.lit(0)))
+            write_batch(_sum_days(days.where(closes(F.col("day")) < clock).unionByName(late)), batch_id, f"{out}/days")
+            seen = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in days.schema), clock.alias("clock"))
+            still_open = days.where(closes(F.col("day")) >= clock).withColumn("clock", F.lit(None).cast("timestamp_ntz"))
+            write_batch(still_open.unionByName(seen), batch_id, f"{out}/open")
+        finally:
+            held.unpersist()
 
-    out = _keyed_aggregate(spark, "daily_ratings", data_dir, source, out_dir, max_files, build)
-    table = read_latest(spark, f"{out}/table", ["day"], "day DATE, n_rows BIGINT, n_late BIGINT, _sum DOUBLE, _n BIGINT")
-    return table.select("day", "n_rows", "n_late", F.try_divide(F.col("_sum"), F.col("_n").cast("double")).alias("mean_rating"))
+    ratings = _stream(spark, src, RATINGS_SCHEMA, max_files)
+    run_available(
+        lambda: ratings.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    finished = read_merged(spark, f"{out}/days", _sum_days, DAY_SUMS)
+    open_days = read_before(spark, f"{out}/open", 1 << 62, open_schema).where("day IS NOT NULL").drop("clock")
+    table = _sum_days(finished.unionByName(open_days))
+    return table.select("day", "n_rows", "n_late", F.try_divide(F.col("rating_sum"), F.col("n_rated").cast("double")).alias("mean_rating"))
 
 
 QUOTA_OUTPUT = "user_id BIGINT, position INT, seq BIGINT, movie_id BIGINT, grade DOUBLE"
@@ -273,7 +304,7 @@ def stream_grading_quota(
         .trigger(availableNow=True)
         .start()
     )
-    return read_latest(spark, f"{out}/quota", ["user_id"], QUOTA_OUTPUT)
+    return read_merged(spark, f"{out}/quota", latest_of("user_id"), QUOTA_OUTPUT)
 
 
 # Reference SQL for the final tables once everything has arrived.

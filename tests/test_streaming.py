@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.plans import catalog_jobs, grading_jobs, rating_jobs
 from reelrank.session import table_path
+from reelrank.streaming import changelog
 from reelrank.streaming import jobs as sj
 from tests.oracle import assert_same
 
@@ -88,6 +90,52 @@ def test_daily_counts_split_on_and_late(spark, small_dir):
     assert sum(v[1] for v in w.values()) > 0
 
 
+def _rated(*rows):
+    return [(1, 1, 4.0, datetime.fromisoformat(rated), datetime.fromisoformat(loaded)) for rated, loaded in rows]
+
+
+def test_closed_days_leave_the_state_and_late_rows_still_count(spark):
+    arrivals = [
+        _rated(("2024-01-01 10:00", "2024-01-01 11:00"), ("2024-01-02 10:00", "2024-01-02 11:00")),
+        _rated(("2024-01-01 12:00", "2024-01-04 00:00"), ("2024-01-03 12:00", "2024-01-04 00:00")),
+        _rated(("2024-01-06 12:00", "2024-01-06 13:00")),
+        _rated(("2024-01-01 13:00", "2024-01-06 14:00"), ("2024-01-02 13:00", "2024-01-02 14:00")),
+    ]
+    src, out = tempfile.mkdtemp(prefix="arrive-days-"), tempfile.mkdtemp(prefix="stream-out-")
+    open_days = []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, sj.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/arrival-{i}")
+        got = sj.stream_daily_ratings(spark, "", source=f"{src}/arrival-*", out_dir=out)
+        held = spark.read.parquet(f"{out}/open/batch_id={i}").where("day IS NOT NULL")
+        open_days.append(sorted(str(r.day) for r in held.collect()))
+    assert open_days == [["2024-01-01", "2024-01-02"], ["2024-01-01", "2024-01-02", "2024-01-03"], ["2024-01-06"], ["2024-01-06"]]
+    # The last row of 2 January was loaded in time and delivered after the day had closed.
+    assert sorted((str(r.day), r.n_rows, r.n_late) for r in got.collect()) == [
+        ("2024-01-01", 2, 1), ("2024-01-02", 2, 0), ("2024-01-03", 1, 0), ("2024-01-06", 1, 0)]
+
+
+def test_snapshots_replace_batches_and_unfinished_ones_do_not_count(spark):
+    path = f"{tempfile.mkdtemp(prefix='keyed-')}/table"
+    schema, latest = "id INT, value STRING", changelog.latest_of("id")
+    read = lambda every: sorted(map(tuple, changelog.read_merged(spark, path, latest, schema, every).collect()))
+    assert read(2) == []
+    batches = [[(1, "a"), (2, "a")], [(2, "b")], [(3, "c"), (3, "d")], [(1, "e")]]
+    for n, rows in enumerate(batches):
+        changelog.write_batch(spark.createDataFrame(rows, schema), n, path)
+        if n == 1:
+            assert read(2) == [(1, "a"), (2, "b")]
+    want = [(1, "e"), (2, "b"), (3, "c"), (3, "d")]
+    assert read(9) == want
+    assert [os.path.basename(f).split("-")[0] for f in os.listdir(f"{path}-snapshots")] == ["upto=1"]
+    # A stop halfway leaves a folder without Spark's mark; readers take the one before.
+    os.makedirs(f"{path}-snapshots/upto=3")
+    assert read(9) == want
+    files = [f.split("/batch_id=")[1][0] for f in changelog.read_all(spark, path, schema).inputFiles() if "/batch_id=" in f]
+    assert set(files) == {"2", "3"}
+    assert read(2) == want and read(9) == want
+    assert not any("/batch_id=" in f for f in changelog.read_all(spark, path, schema).inputFiles())
+
+
 @pytest.mark.parametrize(
     "job,sql",
     [
