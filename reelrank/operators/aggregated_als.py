@@ -8,13 +8,12 @@ iteration. Here each half-step is plain table work instead:
    with the fixed side's factors: the user factors, repeated once per salt,
    are shuffled to the rows, and the movie factors are broadcast when their
    counted size is within a bound (adaptive execution otherwise);
-2. each row contributes the upper triangle of ``f f'`` and ``rating * f`` as
-   plain products, summed per id by a code-generated hash aggregation that
-   merges partial sums map-side, so a hot id costs one partial row per task,
-   never one task;
-3. every id's normal equations ``(F'F + reg * n * I) x = F'r`` are solved in
-   batches with numpy inside ``mapInPandas``; the system is rank x rank, so a
-   batch is small whatever the id's row count.
+2. each row contributes the upper triangle of ``f f'`` and ``rating * f``;
+   every task adds these up per id with numpy before anything is shuffled, so a
+   hot id costs one partial row per task, never one task;
+3. the partial sums of an id meet in one task, which solves its normal
+   equations ``(F'F + reg * n * I) x = F'r``; the system is rank x rank, however
+   many rows the id has.
 
 Users are solved last in each iteration, as in Spark's ALS, and
 regularisation is scaled by each id's row count. The starting user factors
@@ -26,12 +25,13 @@ executor replays at most those few iterations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.als import DEFAULT_MAX_ITER, DEFAULT_RANK, DEFAULT_REG, DEFAULT_SEED
@@ -61,30 +61,66 @@ def initial_factors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return raw.select("id", F.transform(F.col("_v"), lambda x: (x / norm).cast("float")).alias("features"))
 
 
-def _normal_terms(features: Column, rating: Column, rank: int) -> list[Column]:
-    """Per row: the upper triangle of ``f f'`` (row by row), then ``rating * f``, as plain products."""
-    f = [features.getItem(i).cast("double") for i in range(rank)]
-    upper = [f[i] * f[j] for i in range(rank) for j in range(i, rank)]
-    return upper + [x * rating.cast("double") for x in f]
+# Ids whose sums a task holds before it passes them on: some 50 MB at rank 10.
+_HELD_IDS = 100_000
 
 
-def _solver(rank: int, reg: float):
+def _merged(ids: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of sums per id, in order of the ids."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1)) if len(ids) else np.zeros(0, int)
+    return ids[starts], np.add.reduceat(sums[order], starts) if len(ids) else sums
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Merge parts until their ids are too many to hold; the last ones come at the end."""
+    ids, sums = np.zeros(0, np.int64), np.zeros((0, width))
+    for more, values in parts:
+        ids, sums = _merged(np.concatenate([ids, more]), np.concatenate([sums, values]))
+        if len(ids) > _HELD_IDS:
+            yield ids, sums
+            ids, sums = ids[:0], sums[:0]
+    yield ids, sums
+
+
+def _adder(key: str, rank: int):
+    """Per id and task: the upper triangle of ``f f'``, row by row, then ``rating * f``, then the number of rows."""
     rows_i, cols_i = np.triu_indices(rank)
-    n_upper = len(rows_i)
-
-    def solve(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            sums = np.stack(pdf["sums"].to_numpy())
-            gram = np.zeros((len(pdf), rank, rank))
-            gram[:, rows_i, cols_i] = sums[:, :n_upper]
-            gram[:, cols_i, rows_i] = sums[:, :n_upper]
-            rhs = sums[:, n_upper:]
-            n = pdf["n"].to_numpy(dtype=np.float64)
-            gram = gram + (reg * n)[:, None, None] * np.eye(rank)[None, :, :]
-            x = np.linalg.solve(gram, rhs[:, :, None])[:, :, 0]
-            yield pd.DataFrame({"id": pdf["id"].to_numpy(), "features": list(x.astype(np.float32))})
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        f = batch.column("features").flatten().to_numpy().astype(np.float64).reshape(-1, rank)
+        rating = batch.column("rating").to_numpy()[:, None]
+        return _merged(batch.column(key).to_numpy(), np.concatenate([f[:, rows_i] * f[:, cols_i], f * rating, np.ones_like(rating)], axis=1))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, sums in _gathered(map(read, batches), len(rows_i) + rank + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([row.tobytes() for row in sums], pa.binary())], [key, "sums"])
+
+    return add
+
+
+def _solver(key: str, rank: int, reg: float):
+    rows_i, cols_i = np.triu_indices(rank)
+    n_upper, width = len(rows_i), len(rows_i) + rank + 1
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch.column(key).to_numpy(), np.frombuffer(b"".join(batch.column("sums").to_pylist())).reshape(-1, width)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All sums of an id are in this task, so they are merged to the end.
+        ids, sums = np.zeros(0, np.int64), np.zeros((0, width))
+        for more, values in map(read, batches):
+            ids, sums = _merged(np.concatenate([ids, more]), np.concatenate([sums, values]))
+        for first in range(0, len(ids), 10_000):
+            part = sums[first : first + 10_000]
+            gram = np.zeros((len(part), rank, rank))
+            gram[:, rows_i, cols_i] = part[:, :n_upper]
+            gram[:, cols_i, rows_i] = part[:, :n_upper]
+            gram += (reg * part[:, -1])[:, None, None] * np.eye(rank)
+            x = np.linalg.solve(gram, part[:, n_upper:-1, None])[:, :, 0].astype(np.float32)
+            features = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * rank), pa.array(x.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[first : first + 10_000]), features], ["id", "features"])
 
     return solve
 
@@ -115,13 +151,9 @@ def solve_side(
         side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         on = [other, "_salt"]
     joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, on, "inner")
-    terms = _normal_terms(F.col("features"), F.col("rating"), rank)
-    summed = joined.groupBy(key).agg(
-        *[F.sum(t).alias(f"_s{i}") for i, t in enumerate(terms)], F.count(F.lit(1)).alias("n")
-    )
-    sums = F.array(*[F.col(f"_s{i}") for i in range(len(terms))])
-    systems = summed.select(F.col(key).cast("bigint").alias("id"), sums.alias("sums"), "n")
-    return systems.mapInPandas(_solver(rank, reg), "id BIGINT, features ARRAY<FLOAT>")
+    rows = joined.select(F.col(key).cast("bigint").alias(key), F.col("rating").cast("double").alias("rating"), "features")
+    partial = rows.mapInArrow(_adder(key, rank), f"{key} BIGINT, sums BINARY")
+    return partial.repartition(key).mapInArrow(_solver(key, rank, reg), "id BIGINT, features ARRAY<FLOAT>")
 
 
 def _settle(factors: DataFrame) -> DataFrame:

@@ -64,9 +64,16 @@ def test_sums_combine_before_the_shuffle(spark):
     train = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     users = aggregated_als.initial_factors(train.select(train.user_id.alias("id")), 3, 42)
     plan = aggregated_als.solve_side(train, users, "movie_id", "user_id", 3, 0.05)._jdf.queryExecution().executedPlan().toString()
-    # Partial sums per movie are taken before the exchange on movie_id and merged after it.
-    assert "partial_sum" in plan
-    assert plan.index("partial_sum") > plan.index("hashpartitioning(movie_id")
+    # Sums per movie are taken below the exchange on movie_id and merged above it.
+    above, below = plan.split("hashpartitioning(movie_id")
+    assert "MapInArrow" in above and "sums" in above and "MapInArrow" in below
+
+
+def test_a_hot_movie_leaves_each_task_as_one_row(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("user_id"), F.lit(1).cast("long").alias("movie_id"), F.lit(2.0).alias("rating"), F.array(F.lit(1.0), F.lit(2.0)).alias("features"))
+    partial = rows.repartition(3).mapInArrow(aggregated_als._adder("movie_id", 2), "movie_id BIGINT, sums BINARY").collect()
+    assert len(partial) == 3
+    assert sum(np.frombuffer(r.sums) for r in partial).tolist() == [60_000, 120_000, 240_000, 120_000, 240_000, 60_000]
 
 
 def test_evaluation_run(spark, small_dir):
