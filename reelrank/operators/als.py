@@ -30,6 +30,8 @@ DEFAULT_SEED = 42
 BLOCKS = 16
 USERS_PER_BLOCK = 2000
 MOVIES_PER_BLOCK = 20000
+# Scores that a task holds at once: 16 MB.
+SCORES_AT_ONCE = 1 << 21
 
 
 def fit_als(
@@ -187,9 +189,14 @@ def recommend_many(model: ALSModel, users: DataFrame, candidates: DataFrame, see
         matrix = lambda column: np.array(column.combine_chunks().flatten(), np.float64).reshape(len(column), -1)
         gone = people["seen"].combine_chunks()
         lengths = gone.value_lengths().fill_null(0).to_numpy()
-        mask = np.zeros((len(people), len(ids)), bool)
-        mask[np.repeat(np.arange(len(people)), lengths), np.searchsorted(ids, gone.flatten().to_numpy())] = True
-        best = best_of_block(matrix(people["taste"]), matrix(movies["features"]), mask, k)
+        row, column = np.repeat(np.arange(len(people)), lengths), np.searchsorted(ids, gone.flatten().to_numpy())
+        tastes, offers, best = matrix(people["taste"]), matrix(movies["features"]), []
+        step = max(1, SCORES_AT_ONCE // len(ids))
+        for first in range(0, len(people), step):
+            mask = np.zeros((len(tastes[first : first + step]), len(ids)), bool)
+            here = slice(*np.searchsorted(row, [first, first + step]))
+            mask[row[here] - first, column[here]] = True
+            best += best_of_block(tastes[first : first + step], offers, mask, k)
         sizes = [len(columns) for columns, _ in best]
         columns, scores = (np.concatenate(x) for x in zip(*best, strict=True))
         return pa.table([np.repeat(people["user_id"].to_numpy(), sizes), ids[columns], scores], names)

@@ -14,12 +14,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators import aggregated_als, als, baseline, factors, metrics, ranking, split, titles
+from reelrank.operators import aggregated_als, als, baseline, factors, metrics, ranking, rating_model, split, titles, variety
 from reelrank.operators.split import assign_folds
 from reelrank.plans import common
 from reelrank.plans.common import TARGET_USER, TOP_K
 from reelrank.session import shared_root
 from reelrank.sources import preferences as prefs
+from reelrank.sources.catalog import catalog_genres
 
 SWEEP_RANKS = (2, 5, 10, 20, 30, 40, 50, 60)
 CV_RANKS = (2, 5, 10, 20)
@@ -42,7 +43,7 @@ def fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and movie factor tables of ALS fitted on the training rows."""
     s = _persisted_split(spark, data_dir)
     try:
-        model = als.fit_als(split.train_rows(s))
+        model = rating_model.fit(split.train_rows(s))
         return _settle(factors.factor_table(als.user_factors(model), als.movie_factors(model)))
     finally:
         s.unpersist()
@@ -53,7 +54,7 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row whose user and movie occur in training, with the model's prediction."""
     s = _persisted_split(spark, data_dir)
     try:
-        model = als.fit_als(split.train_rows(s))
+        model = rating_model.fit(split.train_rows(s))
         test = split.test_rows(s).select("user_id", "movie_id", "rating")
         return _settle(als.predict_pairs(model, test).select("user_id", "movie_id", "rating", "prediction"))
     finally:
@@ -70,7 +71,7 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Rare movies are dropped, a seeded tenth is held out, ALS is fitted on the
     rest, and the baseline's means are taken over all kept rows.
     """
-    return _evaluate(spark, data_dir, als.fit_als)
+    return _evaluate(spark, data_dir, rating_model.fit)
 
 
 def evaluate_model_aggregated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def _sweep(spark: SparkSession, s: DataFrame, ranks: Sequence[int], reg: float =
     rows = []
     for r in ranks:
         with als.fits_released(spark):
-            model = als.fit_als(train, rank=r, reg=reg)
+            model = rating_model.fit(train, rank=r, reg=reg)
             err = _model_error_row(model, test).select(
                 F.lit(r).cast("int").alias("rank"), "*", F.lit(None).cast("double").alias("baseline_rmse_compat")
             )
@@ -193,7 +194,7 @@ def tune_rank(spark: SparkSession, data_dir: str, ranks: Sequence[int] = SWEEP_R
             raise ValueError("no rank gave a finite error; check the rarity threshold and the split")
         r = int(chosen["rank"])
         train, test = split.train_rows(s), split.test_rows(s)
-        refit = als.fit_als(train, rank=r)
+        refit = rating_model.fit(train, rank=r)
         none = F.lit(None).cast("double")
         model_row = _model_error_row(refit, test).select(
             "rmse", "rmse_compat", none.alias("baseline_rmse"), none.alias("baseline_rmse_compat")
@@ -231,7 +232,7 @@ def cross_validate_rank(
                 train = folded.where(F.col("fold") != f).drop("fold")
                 held = folded.where(F.col("fold") == f).drop("fold")
                 with als.fits_released(spark):
-                    model = als.fit_als(train, rank=r)
+                    model = rating_model.fit(train, rank=r)
                     err = _model_error_row(model, held).select(
                         F.lit(r).cast("int").alias("rank"), F.lit(f).alias("fold"), "rmse"
                     )
@@ -256,7 +257,7 @@ def cross_validate_rank(
 
 @als.releases_fits
 def recommend_for_user(
-    spark: SparkSession, data_dir: str, user_id: int = TARGET_USER, k: int = TOP_K, fit=als.fit_als
+    spark: SparkSession, data_dir: str, user_id: int = TARGET_USER, k: int = TOP_K, fit=rating_model.fit
 ) -> DataFrame:
     """The whole recommendation run for one grader.
 
@@ -283,17 +284,35 @@ def recommend_for_user(
         s.unpersist()
 
 
+def _model_for_graders(spark: SparkSession, data_dir: str, s: DataFrame) -> tuple:
+    """The model fitted with all graders' grades added, the graders, and the movies that each has graded or rated."""
+    p = common.preferences(spark, data_dir)
+    grades = prefs.graded_rows(p).select("user_id", "movie_id", F.col("grade").alias("rating"))
+    model = rating_model.fit(split.train_rows(s).unionByName(grades))
+    graders = grades.select("user_id").distinct()
+    return model, graders, ranking.seen_movies(p, common.ratings(spark, data_dir), graders)
+
+
+@als.releases_fits
+def recommend_varied_lists(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Every grader's k unseen movies, chosen so that a list mixes genres at a bounded cost in predicted rating."""
+    s = _persisted_split(spark, data_dir)
+    try:
+        model, graders, seen = _model_for_graders(spark, data_dir, s)
+        genres = catalog_genres(common.extracted_catalog(spark, data_dir, keep_line=True))
+        top = variety.recommend_varied(model, graders, ranking.candidate_movies(s), seen, genres, k)
+        named = titles.attach_titles(top, common.catalog(spark, data_dir))
+        return _settle(named.select("user_id", "position", "movie_id", "title", "prediction", "likeness"))
+    finally:
+        s.unpersist()
+
+
 @als.releases_fits
 def recommend_for_new_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Batch recommendations for every grader from one model fitted with all graders' grades."""
     s = _persisted_split(spark, data_dir)
     try:
-        p = common.preferences(spark, data_dir)
-        grades = prefs.graded_rows(p).select("user_id", "movie_id", F.col("grade").alias("rating"))
-        train = split.train_rows(s).unionByName(grades)
-        model = als.fit_als(train)
-        graders = grades.select("user_id").distinct()
-        seen = ranking.seen_movies(p, common.ratings(spark, data_dir), graders)
+        model, graders, seen = _model_for_graders(spark, data_dir, s)
         top = als.recommend_many(model, graders, ranking.candidate_movies(s), seen, k)
         out = titles.attach_titles(top, common.catalog(spark, data_dir)).select(
             "user_id", "position", "movie_id", "title", "prediction"
@@ -309,7 +328,7 @@ def recommend_for_all_raters(spark: SparkSession, data_dir: str, k: int = TOP_K)
     s = _persisted_split(spark, data_dir)
     try:
         train = split.train_rows(s)
-        model = als.fit_als(train)
+        model = rating_model.fit(train)
         users = train.select("user_id").distinct()
         seen = common.ratings(spark, data_dir).select("user_id", "movie_id").distinct()
         top = als.recommend_many(model, users, ranking.candidate_movies(train), seen, k)
@@ -404,7 +423,7 @@ def grader_holdout_hit_rate(
     s = _persisted_split(spark, data_dir)
     try:
         fit_rows, graders, seen, cands, liked = _holdout_inputs(spark, data_dir, s, n_folds, liked_grade)
-        model = als.fit_als(fit_rows, reg=reg)
+        model = rating_model.fit(fit_rows, reg=reg)
         model_top = als.recommend_many(model, graders, cands, seen, k)
         # The kept rows' means cover exactly the candidate movies.
         means = baseline.movie_means(s.drop("is_test"))
@@ -450,7 +469,7 @@ def grader_holdout_hit_rate_by_rank(
         )
         for reg in regs:
             for rank in ranks:
-                model = als.fit_als(fit_rows, rank=int(rank), reg=float(reg))
+                model = rating_model.fit(fit_rows, rank=int(rank), reg=float(reg))
                 top = als.recommend_many(model, graders, cands, seen, k)
                 row = _hit_row("model", top, liked).select(
                     F.lit(int(rank)).alias("rank"), F.lit(float(reg)).alias("reg"), "*"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import dot
-from reelrank.operators import aggregated_als, als, ranking, split, support, titles
+from reelrank.operators import aggregated_als, als, ranking, rating_model, split, support, titles
 from reelrank.plans import common, model_jobs, scoring_jobs
 from reelrank.plans.common import KEPT_SQL, TOP_K
 from reelrank.session import shared_root, source_key, work_path
@@ -106,7 +106,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = support.rating_rows(common.ratings(spark, data_dir)).select("user_id", "movie_id", "rating")
     rows = split.split_ratings(ratings, common.SEED, common.TEST_FRACTION).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = als.fit_als(split.train_rows(rows))
+        model = rating_model.fit(split.train_rows(rows))
         passed = F.filter(F.array(*map(F.lit, SUPPORT_LEVELS)), lambda level: level <= F.col("n_ratings"))
         means = split.train_rows(rows).groupBy("movie_id").agg(F.avg("rating").alias("_mean"))
         movies = (
