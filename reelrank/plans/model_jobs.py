@@ -9,6 +9,7 @@ so the returned DataFrame needs neither the cache nor the models.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import aggregated_als, als, baseline, factors, metrics, ranking, rating_model, split, titles, variety
 from reelrank.operators.split import assign_folds
+from reelrank.operators.support import drop_rare_movies, rating_rows
 from reelrank.plans import common
 from reelrank.plans.common import TARGET_USER, TOP_K
 from reelrank.session import shared_root
@@ -25,6 +27,7 @@ from reelrank.sources.catalog import catalog_genres
 SWEEP_RANKS = (2, 5, 10, 20, 30, 40, 50, 60)
 CV_RANKS = (2, 5, 10, 20)
 CV_FOLDS = 5
+AGEING_FROM = datetime(2024, 1, 1)
 
 
 def _persisted_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,3 +484,40 @@ def grader_holdout_hit_rate_by_rank(
         for d in kept:
             d.unpersist()
         s.unpersist()
+
+
+@als.releases_fits
+def model_ageing(spark: SparkSession, data_dir: str, fitted_at: datetime = AGEING_FROM) -> DataFrame:
+    """How a model that was fitted at a past date does in each later month, beside the movies' means of that date.
+
+    It learns from the rows loaded before ``fitted_at``, of movies that had
+    enough of them by then, and is judged on ratings both given and loaded since.
+    Ratings of users or movies it never saw count in ``n_test`` but not in ``n_scored``.
+    """
+    shared_root(spark)
+    rows, moment = common.ratings(spark, data_dir), F.lit(fitted_at).cast("timestamp_ntz")
+    train = drop_rare_movies(rows.where(F.col("loaded_at") < moment)).persist(StorageLevel.MEMORY_AND_DISK)
+    since = rating_rows(rows).where((F.col("loaded_at") >= moment) & (F.col("rated_at") >= moment))
+    test = since.select("user_id", "movie_id", "rating", "rated_at").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if train.isEmpty():
+            predictions = test.select("user_id", "movie_id", F.lit(0.0).alias("prediction")).limit(0)
+        else:
+            predictions = als.predict_pairs(rating_model.fit(train), test.select("user_id", "movie_id").distinct())
+        return _settle(metrics.error_by_month(test, predictions, baseline.movie_means(train)))
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
+MODEL_AGEING_SQL = """
+WITH old AS (SELECT * FROM ratings WHERE rating IS NOT NULL AND loaded_at < TIMESTAMP '2024-01-01'),
+train AS (SELECT * FROM old WHERE movie_id IN (SELECT movie_id FROM old GROUP BY movie_id HAVING count(*) >= 50)),
+means AS (SELECT movie_id, avg(rating) AS mean FROM train GROUP BY movie_id),
+test AS (
+  SELECT *, user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train) AS scored
+  FROM ratings LEFT JOIN means USING (movie_id)
+  WHERE rating IS NOT NULL AND loaded_at >= TIMESTAMP '2024-01-01' AND rated_at >= TIMESTAMP '2024-01-01')
+SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_test, count(*) FILTER (WHERE scored) AS n_scored,
+       sqrt(avg((mean - rating) ** 2) FILTER (WHERE scored)) AS baseline_rmse
+FROM test GROUP BY 1"""
