@@ -25,7 +25,7 @@ executor replays at most those few iterations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,9 +100,29 @@ def _adder(key: str, rank: int):
     return add
 
 
-def _solver(key: str, rank: int, reg: float):
+#: From the sums of several ids (``f f'``, ``rating * f`` and row counts) to their equations: matrices and right sides.
+System = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def ridge(reg: float) -> System:
+    """Least squares with a penalty that grows with an id's number of rows."""
+
+    def system(gram: np.ndarray, toward: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return gram + (reg * count)[:, None, None] * np.eye(gram.shape[1]), toward
+
+    return system
+
+
+def unpacked(sums: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of sums as ``f f'`` in full, ``rating * f`` and the number of rows."""
     rows_i, cols_i = np.triu_indices(rank)
-    n_upper, width = len(rows_i), len(rows_i) + rank + 1
+    gram = np.zeros((len(sums), rank, rank))
+    gram[:, rows_i, cols_i] = gram[:, cols_i, rows_i] = sums[:, : len(rows_i)]
+    return gram, sums[:, len(rows_i) : -1], sums[:, -1]
+
+
+def _solver(key: str, rank: int, system: System):
+    width = len(np.triu_indices(rank)[0]) + rank + 1
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return batch.column(key).to_numpy(), np.frombuffer(b"".join(batch.column("sums").to_pylist())).reshape(-1, width)
@@ -113,18 +133,25 @@ def _solver(key: str, rank: int, reg: float):
         for more, values in map(read, batches):
             ids, sums = _merged(np.concatenate([ids, more]), np.concatenate([sums, values]))
         for first in range(0, len(ids), 10_000):
-            part = sums[first : first + 10_000]
-            gram = np.zeros((len(part), rank, rank))
-            gram[:, rows_i, cols_i] = part[:, :n_upper]
-            gram[:, cols_i, rows_i] = part[:, :n_upper]
-            gram += (reg * part[:, -1])[:, None, None] * np.eye(rank)
-            x = np.linalg.solve(gram, part[:, n_upper:-1, None])[:, :, 0].astype(np.float32)
+            matrices, right = system(*unpacked(sums[first : first + 10_000], rank))
+            x = np.linalg.solve(matrices, right[:, :, None])[:, :, 0].astype(np.float32)
             features = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * rank), pa.array(x.ravel()))
             yield pa.RecordBatch.from_arrays([pa.array(ids[first : first + 10_000]), features], ["id", "features"])
 
     return solve
 
 
+def row_sums(rows: DataFrame, key: str, rank: int) -> DataFrame:
+    """Partial sums ``key, sums`` of rows with ``rating`` and the other side's ``features``, one per task and id."""
+    rows = rows.select(F.col(key).cast("bigint").alias(key), F.col("rating").cast("double").alias("rating"), "features")
+    return rows.mapInArrow(_adder(key, rank), f"{key} BIGINT, sums BINARY")
+
+
+def solve_sums(partial: DataFrame, key: str, rank: int, system: System) -> DataFrame:
+    """Factors ``id, features`` from the partial sums of every id."""
+    return partial.repartition(key).mapInArrow(_solver(key, rank, system), "id BIGINT, features ARRAY<FLOAT>")
+
+
 def solve_side(
     ratings: DataFrame,
     fixed: DataFrame,
@@ -151,9 +178,7 @@ def solve_side(
         side = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         on = [other, "_salt"]
     joined = ratings.join(F.broadcast(side) if broadcast_fixed else side, on, "inner")
-    rows = joined.select(F.col(key).cast("bigint").alias(key), F.col("rating").cast("double").alias("rating"), "features")
-    partial = rows.mapInArrow(_adder(key, rank), f"{key} BIGINT, sums BINARY")
-    return partial.repartition(key).mapInArrow(_solver(key, rank, reg), "id BIGINT, features ARRAY<FLOAT>")
+    return solve_sums(row_sums(joined, key, rank), key, rank, ridge(reg))
 
 
 def _settle(factors: DataFrame) -> DataFrame:

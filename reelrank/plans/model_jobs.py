@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators import aggregated_als, als, baseline, factors, metrics, ranking, rating_model, split, titles, variety
+from reelrank.operators import aggregated_als, als, baseline, factors, metrics, pair_ranking, ranking, rating_model, split, titles, variety
 from reelrank.operators.split import assign_folds
 from reelrank.operators.support import drop_rare_movies, rating_rows
 from reelrank.plans import common
-from reelrank.plans.common import TARGET_USER, TOP_K
+from reelrank.plans.common import SPLIT_SQL, TARGET_USER, TOP_K
 from reelrank.session import shared_root
 from reelrank.sources import preferences as prefs
 from reelrank.sources.catalog import catalog_genres
@@ -521,3 +522,53 @@ test AS (
 SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_test, count(*) FILTER (WHERE scored) AS n_scored,
        sqrt(avg((mean - rating) ** 2) FILTER (WHERE scored)) AS baseline_rmse
 FROM test GROUP BY 1"""
+
+
+@als.releases_fits
+def evaluate_pair_ranking(spark: SparkSession, data_dir: str, k: int = TOP_K, liked_rating: float = LIKED_GRADE) -> DataFrame:
+    """How well three predictors rank held-out liked movies: factors fitted on pairs of movies, the rating model, and popularity.
+
+    All are fitted on the training rows. Users who like movies in both parts are
+    judged, over the training rows' movies that they have no training rows for.
+    """
+    s = _persisted_split(spark, data_dir)
+    try:
+        train = split.train_rows(s)
+        liked = s.groupBy("user_id", "movie_id", "is_test").agg(F.avg("rating").alias("mean")).where(F.col("mean") >= liked_rating).checkpoint()
+        likes = liked.where("not is_test").select("user_id", "movie_id")
+        held_out = liked.where("is_test").select("user_id", "movie_id").join(likes.select("user_id").distinct(), "user_id", "left_semi").checkpoint()
+        support = train.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint()
+        seen = train.select("user_id", "movie_id").distinct()
+        n_users = held_out.select("user_id").distinct().count()
+        pairs = pair_ranking.fit(likes, support)
+        rating = rating_model.fit(train)
+        one = likes.select(F.col("user_id").alias("id")).distinct().withColumn("features", F.array(F.lit(1.0)))
+        predictors = {
+            "pairs": (pairs.userFactors, pairs.itemFactors),
+            "factors": (als.user_factors(rating), als.movie_factors(rating)),
+            "support": (one, support.select(F.col("movie_id").alias("id"), F.array("n").alias("features"))),
+        }
+        rows = []
+        for name, (users, movies) in predictors.items():
+            quality = pair_ranking.ranking_quality(pair_ranking.held_out_places(held_out, users, movies, seen), k)
+            rows.append(quality.select(F.lit(name).alias("predictor"), F.lit(n_users).cast("bigint").alias("n_users"), "n_liked", "hit_rate", "auc"))
+        return _settle(reduce(DataFrame.unionByName, rows))
+    finally:
+        s.unpersist()
+
+
+# What popularity alone reaches in evaluate_pair_ranking.
+RANKING_BY_SUPPORT_SQL = f"""WITH {SPLIT_SQL},
+liked AS (SELECT user_id, movie_id, is_test FROM split GROUP BY ALL HAVING avg(rating) >= 4),
+support AS (SELECT movie_id, count(*) AS n FROM split WHERE NOT is_test GROUP BY 1),
+judged AS (SELECT user_id FROM liked WHERE is_test INTERSECT SELECT user_id FROM liked WHERE NOT is_test),
+open AS (
+  SELECT user_id, support.movie_id, n, (user_id, support.movie_id) IN (SELECT (user_id, movie_id) FROM liked WHERE is_test) AS good
+  FROM judged, support WHERE (user_id, support.movie_id) NOT IN (SELECT (user_id, movie_id) FROM split WHERE NOT is_test)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, movie_id) AS position FROM open),
+won AS (
+  SELECT a.user_id, avg(CASE WHEN a.n > b.n THEN 1.0 WHEN a.n = b.n THEN 0.5 ELSE 0 END) AS auc
+  FROM open a JOIN open b ON a.user_id = b.user_id AND a.good AND NOT b.good GROUP BY 1)
+SELECT (SELECT count(*) FROM judged) AS n_users, count(*) FILTER (WHERE good) AS n_liked,
+       count(*) FILTER (WHERE good AND position <= 20) / count(*) FILTER (WHERE good) AS hit_rate, (SELECT avg(auc) FROM won) AS auc
+FROM placed"""
