@@ -11,6 +11,7 @@ says which ranks of each length go where, and Spark deals the documents out by i
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from reelrank.llm.tokens import encoder
 
 SEQUENCE_LENGTH = 1024
 END_OF_TEXT = 2
-GROUPS = 512
+GROUPS = 2048
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -122,26 +123,40 @@ def _configurations(sizes: list[int], counts: list[int], capacity: int) -> Itera
 
     The largest size left always goes first, as it has the fewest partners.
     """
-    left = list(counts)
+    left, shrinking = list(counts), [-size for size in sizes]
+    following = list(range(len(sizes) + 1))  # leads past the groups that are used up
+
+    def largest(room: int, start: int) -> int:
+        """The first group from `start` on that fits the room and has documents left."""
+        g = max(start, bisect_left(shrinking, -room))
+        while g < len(sizes) and not left[g]:
+            if following[g] == g:  # only its last one is in use just now
+                g += 1
+            else:
+                following[g] = following[following[g]]
+                g = following[g]
+        return g
+
     for first in range(len(sizes)):
         while left[first]:
             left[first] -= 1
-            best, fill = (), -1
-            open_ = [g for g in range(first, len(sizes)) if left[g] and sizes[g] <= capacity - sizes[first]]
-            for g in open_:
-                rest = capacity - sizes[first] - sizes[g]
-                if sizes[g] > fill:
-                    best, fill = (g,), sizes[g]
+            best, fill, free = (), 0, capacity - sizes[first]
+            g = largest(free, first)
+            while g < len(sizes) and fill < free and 2 * sizes[g] > fill:
                 left[g] -= 1
-                third = next((h for h in open_ if h >= g and left[h] and sizes[h] <= rest), None)
+                third = largest(free - sizes[g], g)
                 left[g] += 1
-                if third is not None and sizes[g] + sizes[third] > fill:
-                    best, fill = (g, third), sizes[g] + sizes[third]
+                members = (g, third) if third < len(sizes) else (g,)
+                if sum(sizes[h] for h in members) > fill:
+                    best, fill = members, sum(sizes[h] for h in members)
+                g = largest(free, g + 1)
             left[first] += 1
             members = (first, *best)
             times = min(left[g] // members.count(g) for g in members)
             for g in members:
                 left[g] -= times
+                if not left[g]:
+                    following[g] = g + 1
             yield members, times
 
 

@@ -7,6 +7,7 @@ bytes (one longer text is a block of its own), so memory does not follow the bat
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
+LONG_SPAN = 64
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -111,8 +113,25 @@ def split_words(block: TextBlock, in_word: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.bounds))
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hash of the bytes of every span of a text, as `byte_values` reads them.
+
+    Long spans get a cryptographic hash: from some hundred bytes on, different ones could be written that
+    have equal running sums, whatever the multiplier.
+    """
+    hashes = span_hashes(byte_values[data], starts, ends)
+    long = np.flatnonzero(ends - starts > LONG_SPAN)
+    if len(long):
+        # Bytes that count as equal are written as the first of them.
+        _, first, same = np.unique(byte_values, return_index=True, return_inverse=True)
+        raw = memoryview(first[same].astype(np.uint8)[data].tobytes())
+        digests = b"".join(hashlib.blake2b(raw[a:b], digest_size=8).digest() for a, b in zip(starts[long], ends[long], strict=True))
+        hashes[long] = np.frombuffer(digests, np.uint64)
+    return hashes
+
+
 def word_hashes(block: TextBlock, words: Words, byte_values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    return span_hashes(byte_values[block.data], words.starts, words.ends)
+    return text_hashes(block.data, words.starts, words.ends, byte_values)
 
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

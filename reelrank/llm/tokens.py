@@ -16,7 +16,7 @@ import numpy as np
 import regex
 import tiktoken
 
-from reelrank.llm.textblocks import _BYTE_VALUES, TextBlock, span_hashes
+from reelrank.llm.textblocks import TextBlock, text_hashes
 
 #: Pre-token pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,7 +129,7 @@ class BlockEncoder:
     def encode(self, block: TextBlock) -> TokenBlock:
         starts = pretoken_starts(block)
         ends = np.append(starts[1:], len(block.data)) if len(starts) else starts
-        keys = span_hashes(_BYTE_VALUES[block.data], starts, ends)
+        keys = text_hashes(block.data, starts, ends)
         slots = (keys & np.uint64(_SLOTS - 1)).astype(np.int64)
         first, count = self._first[slots], self._count[slots]
         missing = np.flatnonzero(self._keys[slots] != keys)

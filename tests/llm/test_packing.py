@@ -40,6 +40,25 @@ def test_plan_needs_hardly_more_than_the_tokens(seed):
     assert len(sequences(plan_packing(histogram))) <= 1.01 * lengths.sum() / 1024
 
 
+def best_fit(histogram, capacity):
+    """Sequences that best fit takes, one document after the other from the longest on."""
+    room, opened = Counter(), 0
+    for length in sorted(histogram, reverse=True):
+        for _ in range(histogram[length]):
+            free = next((r for r in range(length, capacity) if room[r]), None)
+            opened += free is None
+            free = free or capacity
+            room[free] -= free < capacity
+            room[free - length] += 1
+    return opened
+
+
+@pytest.mark.parametrize("low,high", [(1, 1025), (257, 400), (300, 700)])
+def test_plan_needs_hardly_more_than_best_fit(low, high):
+    histogram = dict(Counter(np.random.default_rng(4).integers(low, high, 3000).tolist()))
+    assert len(sequences(plan_packing(histogram))) <= 1.001 * best_fit(histogram, 1024) + 1
+
+
 def test_packed_pieces_hold_every_document(spark, documents):
     texts = ["", None, "a", "a", "word " * 3000, "été 漢字 " * 400, "x" * 5000] + [f"row {i} " * i for i in range(150)]
     table = documents(list(enumerate(texts)) + [(2, "a"), (None, "no id")])
