@@ -2,40 +2,32 @@
 
 Spark's blocked ALS keeps every rating of an id inside that id's block, so a
 movie holding a third of all rows is accumulated and solved by one task each
-iteration. Here each half-step is plain table work instead:
-
-1. the rating rows, placed once by user and a movie-derived salt, are joined
-   with the fixed side's factors: the user factors, repeated once per salt,
-   are shuffled to the rows, and the movie factors are broadcast when their
-   counted size is within a bound (adaptive execution otherwise);
-2. each row contributes the upper triangle of ``f f'`` and ``rating * f``;
-   every task adds these up per id with numpy before anything is shuffled, so a
-   hot id costs one partial row per task, never one task;
-3. the partial sums of an id meet in one task, which solves its normal
-   equations ``(F'F + reg * n * I) x = F'r``; the system is rank x rank, however
-   many rows the id has.
+iteration. Here the rows of such a movie or user are shared by several blocks
+(see :mod:`reelrank.operators.rating_blocks`): each adds up ``f f'`` and
+``rating * f`` over its share, and the sums give the normal equations
+``(F'F + reg * n * I) x = F'r``, rank x rank however many rows the id has.
 
 Users are solved last in each iteration, as in Spark's ALS, and
 regularisation is scaled by each id's row count. The starting user factors
 come from a hash of the seed, id and coordinate, so a rerun or a recomputed
-partition gives the same model. The factor tables are checkpointed into the
-session's checkpoint folder every few iterations and at the end, so a lost
-executor replays at most those few iterations.
+partition gives the same model.
+
+:func:`solve_side` is a single step on tables, for ids that join a fitted model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators import rating_blocks
 from reelrank.operators.als import DEFAULT_MAX_ITER, DEFAULT_RANK, DEFAULT_REG, DEFAULT_SEED
-from reelrank.session import shared_root
+from reelrank.operators.rating_blocks import System
 
 # Hash draws are taken modulo 2^20 and scaled into [0, 1).
 _DRAW_RANGE = 1 << 20
@@ -100,10 +92,6 @@ def _adder(key: str, rank: int):
     return add
 
 
-#: From the sums of several ids (``f f'``, ``rating * f`` and row counts) to their equations: matrices and right sides.
-System = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
 def ridge(reg: float) -> System:
     """Least squares with a penalty that grows with an id's number of rows."""
 
@@ -181,88 +169,44 @@ def solve_side(
     return solve_sums(row_sums(joined, key, rank), key, rank, ridge(reg))
 
 
-def _settle(factors: DataFrame) -> DataFrame:
-    """Checkpoint a factor table, computing it once: the write reads the cached rows."""
-    cached = factors.persist(StorageLevel.MEMORY_AND_DISK)
-    settled = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return settled
-
-
-# Bytes one movie factor row may take in a broadcast: id, array header and padding, plus the floats.
-_ROW_OVERHEAD_BYTES = 64
-
-
 def fit(
     train: DataFrame,
     rank: int = DEFAULT_RANK,
     max_iter: int = DEFAULT_MAX_ITER,
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
-    broadcast_limit_bytes: int = 256 << 20,
-    salts: int = 16,
-    checkpoint_interval: int = 5,
+    rows_per_block: int = rating_blocks.ROWS_PER_BLOCK,
+    rows_per_share: int = rating_blocks.ROWS_PER_SHARE,
 ) -> FactorModel:
     """Fit explicit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
-    The rating rows are placed once, hash-partitioned by user and a salt
-    taken from the movie id, and persisted: a user's rows spread over
-    ``salts`` partitions, so a hot user never lands in one task, and the
-    movie half-steps join them with the user factors (repeated once per
-    salt) without moving them. The distinct movies are counted once; when
-    that count times the size of one factor row is within
-    ``broadcast_limit_bytes``, the movie factors are broadcast in every user
-    half-step, and otherwise that join is left to adaptive execution.
-    Factor tables are persisted between steps and checkpointed every
-    ``checkpoint_interval`` iterations and at the end, which bounds both the
-    lineage a lost executor replays and the copies left in the checkpoint
-    folder.
+    The rows are packed once into blocks of about ``rows_per_block``, by user and
+    by movie, and only factors travel between the steps. A user or movie with
+    more than ``rows_per_share`` rows is summed up by several blocks. The factor
+    tables are checkpointed; what the steps wrote before is deleted.
     """
-    spark = train.sparkSession
-    shared_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
-        train.select(
-            F.col("user_id").cast("bigint").alias("user_id"),
-            F.col("movie_id").cast("bigint").alias("movie_id"),
-            F.col("rating").cast("double").alias("rating"),
-        )
-        .where(F.col("rating").isNotNull())
-        .withColumn("_salt", F.pmod(F.xxhash64(F.col("movie_id")), F.lit(salts)).cast("int"))
-        .repartition(n_parts, "user_id", "_salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    layout = rating_blocks.lay_out(train, rows_per_block, rows_per_share)
     try:
-        n_movies = placed.select("movie_id").distinct().count()
-        small_movies = n_movies * (rank * 4 + _ROW_OVERHEAD_BYTES) <= broadcast_limit_bytes
-
-        held: list[DataFrame] = []
-
-        def keep(factors: DataFrame, settle: bool) -> DataFrame:
-            if settle:
-                out = _settle(factors)
-                while held:
-                    held.pop().unpersist()
-                return out
-            out = factors.persist(StorageLevel.MEMORY_AND_DISK)
-            out.count()
-            held.append(out)
-            return out
-
-        def movie_step(users: DataFrame, settle: bool) -> DataFrame:
-            return keep(solve_side(placed, users, "movie_id", "user_id", rank, reg, salts=salts), settle)
-
-        users = keep(initial_factors(placed.select(F.col("user_id").alias("id")), rank, seed), True)
-        movies = None
-        for i in range(max_iter):
-            settle = (i + 1) % checkpoint_interval == 0 or i == max_iter - 1
-            movies = movie_step(users, settle)
-            step = solve_side(placed, movies, "user_id", "movie_id", rank, reg, broadcast_fixed=small_movies)
-            users = keep(step, settle)
-        if movies is None:
-            movies = movie_step(users, True)
-        return FactorModel(userFactors=users, itemFactors=movies, rank=rank)
+        return fit_layout(layout, rank, max_iter, reg, seed)
     finally:
-        for df in held:
-            df.unpersist()
-        placed.unpersist()
+        rating_blocks.drop(layout)
+
+
+def fit_layout(
+    layout: rating_blocks.Layout, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER, reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED
+) -> FactorModel:
+    """Fit on rows that are packed already, as several fits may share them."""
+    users = rating_blocks.begin(layout, 0, lambda ids: initial_factors(ids, rank, seed), rank)
+    movies = None
+    for _ in range(max(1, max_iter)):
+        for_movies, _ = rating_blocks.step(layout, users, ridge(reg))
+        if movies:
+            rating_blocks.drop(movies)
+        movies = for_movies
+        if max_iter:
+            for_users, _ = rating_blocks.step(layout, movies, ridge(reg))
+            rating_blocks.drop(users)
+            users = for_users
+    tables = [rating_blocks.factor_rows(layout, side).checkpoint() for side in (users, movies)]
+    rating_blocks.drop(users, movies)
+    return FactorModel(*tables, rank=rank)

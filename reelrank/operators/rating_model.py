@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators import aggregated_als, als
+from reelrank.operators import aggregated_als, als, rating_blocks
 from reelrank.operators.als import DEFAULT_MAX_ITER, DEFAULT_RANK, DEFAULT_REG, DEFAULT_SEED
 
 #: Rating rows that one task may solve in an iteration: about a second's work at rank 10.
@@ -33,8 +37,24 @@ def fit(
     tasks share such an id. The choice depends on the rows alone, so the same
     ratings give the same model on any cluster.
     """
+    with fitting(train, rows_per_block) as fit_rows:
+        return fit_rows(rank=rank, max_iter=max_iter, reg=reg, seed=seed)
+
+
+@contextmanager
+def fitting(train: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Iterator[Callable[..., ALSModel | aggregated_als.FactorModel]]:
+    """``fit`` for several models of the same rows: these are counted, and packed where needed, only once."""
     n_rows, most = busiest(train)
-    if most > rows_per_block:
-        return aggregated_als.fit(train, rank, max_iter, reg, seed)
-    blocks = max(als.BLOCKS, -(-n_rows // rows_per_block))
-    return als.fit_als(train, rank, max_iter, reg, seed, blocks, blocks)
+    if most <= rows_per_block:
+        blocks = max(als.BLOCKS, -(-n_rows // rows_per_block))
+
+        def plain(rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER, reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED) -> ALSModel:
+            return als.fit_als(train, rank, max_iter, reg, seed, blocks, blocks)
+
+        yield plain
+        return
+    layout = rating_blocks.lay_out(train)
+    try:
+        yield partial(aggregated_als.fit_layout, layout)
+    finally:
+        rating_blocks.drop(layout)
