@@ -28,8 +28,10 @@ DEFAULT_SEED = 42
 # ALS draws its starting factors block by block, so the block count is part of
 # the model: a fixed one gives the same model on any number of cores.
 BLOCKS = 16
-USERS_PER_BLOCK = 2000
-MOVIES_PER_BLOCK = 20000
+# Every block of users gets a copy of the movies' factors, and every block of movies gives
+# each user's best, so large blocks keep both few. Tasks hold SCORES_AT_ONCE scores at most.
+USERS_PER_BLOCK = 20_000
+MOVIES_PER_BLOCK = 200_000
 # Scores that a task holds at once: 16 MB.
 SCORES_AT_ONCE = 1 << 21
 
@@ -42,7 +44,7 @@ def fit_als(
     seed: int = DEFAULT_SEED,
     num_user_blocks: int = BLOCKS,
     num_item_blocks: int = BLOCKS,
-    checkpoint_interval: int = 10,
+    checkpoint_interval: int = 1,
 ) -> ALSModel:
     """Fit ALS on ``user_id, movie_id, rating`` rows (copies count as separate ratings).
 
@@ -50,7 +52,8 @@ def fit_als(
     cluster, and keep them for models that must come out alike. Ids beyond 32
     bits are refused by ALS. ALS cuts its own lineage every
     ``checkpoint_interval`` iterations into the session's checkpoint folder, so
-    a lost executor does not replay the fit.
+    a lost executor does not replay the fit. Only then does it delete the factors
+    that it has shuffled since, which take more room than the ratings in a few iterations.
     """
     rows = train.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
     als = ALS(
