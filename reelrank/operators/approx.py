@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.support import rating_rows, support_counts
 
 SUPPORT_PROBABILITIES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
-# Relative standard deviation of the HyperLogLog++ sketch behind distinct counts.
+# Relative standard deviation of the HyperLogLog sketch behind distinct counts.
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the rows.
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per movie, the estimated number of distinct raters (HyperLogLog++)."""
-    return rating_rows(ratings).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
-    )
+    """Per movie, the estimated number of distinct raters (HyperLogLog).
+
+    A sketch grows with its movie's raters up to a few kilobytes. Most movies
+    have few, so many movies take little memory in a task.
+    """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg("user_id", F.lit(bits))
+    return rating_rows(ratings).groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).alias("approx_users"))
 
 
 def approx_support_quantiles(ratings: DataFrame, probabilities=SUPPORT_PROBABILITIES, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

@@ -21,6 +21,12 @@ def test_approx_distinct_raters_within_error(spark, odd_dir):
     assert all(abs(approx[m] - n) <= max(1, 0.02 * n) for m, n in exact.items() if n <= 100)
 
 
+def test_movies_with_few_raters_take_small_sketches(spark, odd_dir):
+    # Rows of a hash aggregate have a fixed width, that of a full sketch.
+    plan = _plan(approx_jobs.approx_distinct_raters(spark, odd_dir))
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
+
+
 def test_approx_support_quantiles_rank_bound(spark, odd_dir):
     support = sorted(r.n_ratings for r in rating_jobs.movie_support(spark, odd_dir).collect())
     n = len(support)
