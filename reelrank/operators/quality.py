@@ -9,6 +9,8 @@ from reelrank.functions.columns import HALF_STARS
 from reelrank.operators.support import rating_rows, support_counts
 
 LATE_AFTER_SECONDS = 24 * 3600
+#: Rating rows that a task groups by pair: some 100 MB.
+ROWS_PER_TASK = 250_000
 
 
 def _delay_micros():
@@ -60,10 +62,17 @@ def rating_quality_report(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return row_checks.unionByName(extra).unionByName(repeated).unionByName(unknown)
 
 
-def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
-    """Pairs with two or more rating rows: rows, distinct values, lowest and highest value."""
+def duplicate_rating_pairs(ratings: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Pairs with two or more rating rows: rows, distinct values, lowest and highest value.
+
+    Few pairs repeat, so counting before the shuffle would only hold most rows in
+    memory. The rows are dealt by pair first, about ``rows_per_task`` to a task.
+    """
+    n_tasks = max(1, -(-ratings.count() // rows_per_task))
     return (
         rating_rows(ratings)
+        .select("user_id", "movie_id", "rating")
+        .repartition(n_tasks, "user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from reelrank.operators import quality
 from reelrank.plans import approx_jobs, common, grading_jobs, rating_jobs, scoring_jobs
 
 
@@ -27,6 +28,14 @@ def test_movies_with_few_raters_take_small_sketches(spark, odd_dir):
     assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
 
 
+def test_repeated_pairs_are_grouped_in_tasks_of_bounded_size(spark):
+    rows = spark.range(1000).selectExpr("id % 300 AS user_id", "id % 3 AS movie_id", "CAST(id % 5 AS DOUBLE) AS rating")
+    found = quality.duplicate_rating_pairs(rows, rows_per_task=100)
+    # The only shuffle deals the rows to ten tasks.
+    assert _plan(found).count("Exchange") == 1 and ", 10), REPARTITION_BY_NUM" in _plan(found)
+    assert found.count() == 300 and found.agg(F.sum("n_rows")).first()[0] == 1000
+
+
 def test_approx_support_quantiles_rank_bound(spark, odd_dir):
     support = sorted(r.n_ratings for r in rating_jobs.movie_support(spark, odd_dir).collect())
     n = len(support)
