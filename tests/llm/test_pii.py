@@ -63,6 +63,15 @@ def test_trees_add_numbers_that_lack_their_mark_and_keep_the_rest(spark, documen
     assert {r.doc_id: r.text for r in clean.collect()} == {1: "please call me on <PHONE> thanks", 2: "order 10000001 was sent", 3: "to <EMAIL>!", 4: None}
 
 
+def test_trees_learn_from_every_document(spark):
+    # Made-up numbers, only in a few documents of a table that is large beside them.
+    few, i = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) > 960_000, F.col("doc_id")
+    phone = F.format_string("please call me on +1 (%d) 555-%d thanks", 200 + i % 700, 1000 + i % 9000)
+    order = F.format_string("order %d was sent", 10_000_000 + 37 * i)
+    texts = spark.range(25_000).withColumnRenamed("id", "doc_id").withColumn("text", F.when(~few, "no numbers").when(i % 2 == 0, phone).otherwise(order))
+    assert 3 in fit_candidate_trees(texts).thresholds
+
+
 def test_spelt_out_addresses_are_found_and_redacted(spark, documents):
     # Made-up addresses.
     known = [(i, f"They waited there. Then write to anna{i}.b@mail{i % 7}.example.com for more") for i in range(100)]
