@@ -83,6 +83,22 @@ def test_each_user_gets_one_preference_file(spark, tmp_path):
     assert [len(list(user.glob("*.csv"))) for user in (tmp_path / "p").glob("user_id=*")] == [1, 1, 1, 1]
 
 
+def test_many_preference_files_are_listed_by_few_tasks(spark, tmp_path):
+    rows = spark.range(80).select(F.col("id").alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("grade"))
+    preferences.write_preference_files(rows, str(tmp_path / "p"))
+    assert not list((tmp_path / "p").glob("user_id=*/.*.crc"))
+    context, group = spark.sparkContext, "listing preference files"
+    context.setJobGroup(group, group)
+    try:
+        read = preferences.read_preference_files(spark, str(tmp_path / "p"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert read.count() == 80
+
+
 def test_preference_files_are_replaced_in_any_overwrite_mode(spark, tmp_path):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
