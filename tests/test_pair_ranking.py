@@ -30,6 +30,18 @@ def test_places_and_quality_equal_a_plain_count(spark):
     assert got.n_liked == len(liked) and abs(got.hit_rate - hits / len(liked)) < 1e-12 and abs(got.auc - np.mean(aucs)) < 1e-12
 
 
+def test_seen_movies_travel_once_per_user(spark):
+    # One user has 200 held-out movies and has seen 300 others.
+    pair = "user_id long, movie_id long"
+    held_out, seen = (spark.createDataFrame([(0, m) for m in some], pair) for some in (range(200), range(200, 500)))
+    places = pair_ranking.held_out_places(held_out, factors(spark, [[1.0]]), factors(spark, [[m % 7] for m in range(600)]), seen, 10)
+    lists = places._jdf.queryExecution().optimizedPlan().toString().count("collect_list(struct(")
+    assert lists == 1  # the pairs of a user share a row, and so the list of seen movies
+    got = {r.movie_id: r for r in places.collect()}
+    others = [*range(200), *range(500, 600)]
+    assert len(got) == 200 and all(r.n_others == 299 and r.above == sum(o % 7 > m % 7 for o in others) for m, r in got.items())
+
+
 def all_pairs_user(movies, liked, reg):
     """One user's least squares over every (liked, any) pair of movies, pair by pair."""
     apart = np.array([movies[i] - other for i in liked for other in movies])
