@@ -59,6 +59,11 @@ def test_fit_matches_numpy_iterations(spark):
         assert np.allclose(got_movies[k], v, atol=1e-4)
 
 
+def test_starting_factors_take_a_norm_once_per_id(spark):
+    plan = aggregated_als.initial_factors(spark.range(5), 3, 42)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "sqrt(" in plan and "sqrt(" not in plan.split("lambdafunction(cast((", 1)[1].split(" as float)")[0]
+
+
 def test_sums_combine_before_the_shuffle(spark):
     rows = _hot_movie_rows()
     train = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
