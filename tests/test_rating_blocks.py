@@ -5,7 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelrank.operators import aggregated_als
+from reelrank.operators import aggregated_als, rating_blocks
 from reelrank.session import shared_root
 
 
@@ -29,6 +29,31 @@ def test_long_factors_travel_in_waves(spark):
     assert {len(f) for f in _factors(model).values()} == {45}
 
 
+def test_every_block_is_a_task_at_high_ranks_too(spark, monkeypatch):
+    layout = rating_blocks.lay_out(_rows(spark))
+    users = rating_blocks.begin(layout, 0, lambda ids: aggregated_als.initial_factors(ids, 45, 1), 45)
+    factors = []
+    for sent in (rating_blocks.SENT_AT_ONCE, 200):
+        monkeypatch.setattr(rating_blocks, "SENT_AT_ONCE", sent)
+        movies, _ = rating_blocks.step(layout, users, aggregated_als.ridge(0.05))
+        factors.append((movies.blocks.rdd.getNumPartitions(), {r.id: r.features for r in rating_blocks.factor_rows(layout, movies).collect()}))
+    (tasks, at_once), (_, in_waves) = factors
+    assert tasks == layout.n_blocks
+    assert at_once.keys() == in_waves.keys() and all(np.allclose(at_once[k], in_waves[k], atol=1e-5) for k in at_once)
+
+
+def test_ids_with_few_rows_get_the_same_factors(spark):
+    layout = rating_blocks.lay_out(_rows(spark))
+    users = rating_blocks.begin(layout, 0, lambda ids: aggregated_als.initial_factors(ids, 50, 1), 50)
+    movies, _ = rating_blocks.step(layout, users, aggregated_als.ridge(0.05))
+    whole, short = (
+        {r.id: r.features for r in rating_blocks.factor_rows(layout, rating_blocks.step(layout, movies, aggregated_als.ridge(0.05), few=few)[0]).collect()}
+        for few in (None, aggregated_als.ridge_of_few(0.05))
+    )
+    assert whole.keys() == short.keys() and len(short) == 101
+    assert all(np.allclose(whole[k], short[k], atol=1e-5) for k in whole)
+
+
 def _stored(spark):
     root = shared_root(spark).removeprefix("file:")
     return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files)
