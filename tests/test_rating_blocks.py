@@ -29,7 +29,8 @@ def test_long_factors_travel_in_waves(spark):
     assert {len(f) for f in _factors(model).values()} == {45}
 
 
-def test_every_block_is_a_task_at_high_ranks_too(spark, monkeypatch):
+def test_every_large_block_is_a_task_at_high_ranks_too(spark, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "ROWS_PER_TASK", 100)
     layout = rating_blocks.lay_out(_rows(spark))
     users = rating_blocks.begin(layout, 0, lambda ids: aggregated_als.initial_factors(ids, 45, 1), 45)
     factors = []
